@@ -1,0 +1,50 @@
+-- Shares, change from the previous present month, side total, percent and status
+-- per code, month, side and investor category.
+WITH dated AS (
+  SELECT *, CAST(date_trunc('month', coalesce(
+      CASE WHEN regexp_full_match(trim(date_text), '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(trim(date_text), '%d/%m/%Y') END,
+      CASE WHEN regexp_full_match(trim(date_text), '\d{1,2}-[A-Za-z]{3}-\d{4}') THEN try_strptime(trim(date_text), '%d-%b-%Y') END,
+      CASE WHEN regexp_full_match(trim(date_text), '\d{2}-[A-Za-z]{3}-\d{2}') THEN try_strptime(trim(date_text), '%d-%b-%y') END
+  )) AS DATE) AS month
+  FROM holdings
+),
+long AS (
+  SELECT code, month, side, category, shares FROM (
+    SELECT code, month, 'local' AS side, 'IS' AS category, coalesce(local_is, 0) AS shares FROM dated UNION ALL
+    SELECT code, month, 'local', 'CP', coalesce(local_cp, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'PF', coalesce(local_pf, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'IB', coalesce(local_ib, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'ID', coalesce(local_id, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'MF', coalesce(local_mf, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'SC', coalesce(local_sc, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'FD', coalesce(local_fd, 0) FROM dated UNION ALL
+    SELECT code, month, 'local', 'OT', coalesce(local_ot, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'IS', coalesce(foreign_is, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'CP', coalesce(foreign_cp, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'PF', coalesce(foreign_pf, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'IB', coalesce(foreign_ib, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'ID', coalesce(foreign_id, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'MF', coalesce(foreign_mf, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'SC', coalesce(foreign_sc, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'FD', coalesce(foreign_fd, 0) FROM dated UNION ALL
+    SELECT code, month, 'foreign', 'OT', coalesce(foreign_ot, 0) FROM dated
+  ) WHERE month IS NOT NULL
+),
+sums AS (
+  SELECT code, month, side, category, CAST(sum(shares) AS BIGINT) AS shares
+  FROM long GROUP BY code, month, side, category
+),
+framed AS (
+  SELECT *,
+    CAST(sum(shares) OVER (PARTITION BY code, month, side) AS BIGINT) AS side_total,
+    shares - coalesce(lag(shares) OVER (PARTITION BY code, side, category ORDER BY month), shares) AS delta
+  FROM sums
+)
+SELECT code, month, side, category,
+  CASE category WHEN 'IS' THEN 'insurance' WHEN 'CP' THEN 'corporate' WHEN 'PF' THEN 'pension fund'
+    WHEN 'IB' THEN 'financial institution' WHEN 'ID' THEN 'individual' WHEN 'MF' THEN 'mutual fund'
+    WHEN 'SC' THEN 'securities company' WHEN 'FD' THEN 'foundation' WHEN 'OT' THEN 'others' END AS category_label,
+  shares, CAST(delta AS BIGINT) AS delta, side_total,
+  CASE WHEN side_total = 0 THEN NULL ELSE CAST(shares AS DOUBLE) / CAST(side_total AS DOUBLE) * 100 END AS pct,
+  CASE WHEN delta > 0 THEN 'up' WHEN delta < 0 THEN 'down' ELSE 'flat' END AS status
+FROM framed
