@@ -1 +1,46 @@
-"""placeholder"""
+"""Monthly local/foreign totals kept current as holdings rows arrive.
+
+The aggregate runs in complete mode with no watermark, so late rows for old
+months still count; its state (one row per code and month) lives in the
+checkpoint, and a restart resumes from the last committed batch without
+counting a file twice.  Each batch writes the whole result under its batch id,
+so a retried batch rewrites the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdwise.operators.ownership import monthly_summary
+from holdwise.session import new_work_dir
+from holdwise.streaming.common import table_stream
+
+
+def start(spark: SparkSession, holdings_stream: DataFrame, out_dir: str, checkpoint: str,
+          available_now: bool = True):
+    summary = monthly_summary(holdings_stream)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+
+    writer = (summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result of the newest batch written."""
+    written = spark.read.parquet(out_dir)
+    last = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == last).select("code", "month", "local", "foreign", "total")
+
+
+def stream_monthly_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the stream over the holdings table until drained and return the totals."""
+    work = work_dir or new_work_dir(spark, "stream_monthly_summary")
+    query = start(spark, table_stream(spark, data_dir, "holdings", max_files=1), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    return latest_result(spark, f"{work}/out")

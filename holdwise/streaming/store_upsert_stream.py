@@ -1 +1,52 @@
-"""placeholder"""
+"""Staged store updates folded into the news store as a stream.
+
+Every micro-batch merges its updates into the current snapshot with refresh
+semantics and writes a new snapshot folder; the snapshot being read is never
+overwritten.  A commit marker named by the batch id is written last, so after
+a restart a batch that already committed is skipped and one that did not is
+merged again from the same base snapshot into a fresh folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdwise.operators.store import STORE_COLUMNS, store_rows, upsert_refresh
+from holdwise.session import new_work_dir
+from holdwise.sources.tables import table_path
+from holdwise.streaming.common import list_names, path_exists, read_text, table_stream, write_text
+
+
+def current_snapshot(spark: SparkSession, work: str, initial: str) -> str:
+    """Path of the snapshot written by the highest committed batch, else the initial store."""
+    done = [int(n) for n in list_names(spark, f"{work}/commits") if n.isdigit()]
+    return read_text(spark, f"{work}/commits/{max(done)}").strip() if done else initial
+
+
+def start(spark: SparkSession, updates_stream: DataFrame, initial_store: str, work: str,
+          available_now: bool = True):
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        marker = f"{work}/commits/{batch_id}"
+        if path_exists(spark, marker):
+            return
+        base = current_snapshot(spark, work, initial_store)
+        merged = upsert_refresh(spark.read.parquet(base), store_rows(batch))
+        target = f"{work}/snapshots/{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(target)
+        write_text(spark, marker, target)
+
+    writer = (updates_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+              .foreachBatch(merge_batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def stream_store_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fold the store_updates stream into the news store; return the final store."""
+    work = work_dir or new_work_dir(spark, "stream_store_upsert")
+    initial = table_path(data_dir, "news_store")
+    query = start(spark, table_stream(spark, data_dir, "store_updates", max_files=1), initial, work)
+    query.awaitTermination()
+    return spark.read.parquet(current_snapshot(spark, work, initial)).select(*STORE_COLUMNS)
