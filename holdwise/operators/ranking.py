@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.session import checkpoint_root
+
 
 def rank_rows(df: DataFrame, order: list[Column], keys: list[str] | None = None,
               rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
@@ -27,10 +29,15 @@ def rank_rows(df: DataFrame, order: list[Column], keys: list[str] | None = None,
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = (df.repartitionByRange(n, *sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+    numbered = (df.repartitionByRange(n, *sort_keys)
+                .sortWithinPartitions(*sort_keys)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_row", F.monotonically_increasing_id()))
+    # Range bounds come from a sample, so two evaluations could place rows in
+    # different partitions; a reliable checkpoint fixes one numbering that both
+    # the counts and the rows read, and survives the loss of an executor.
+    checkpoint_root(spark)
+    tagged = numbered.checkpoint(eager=True)
     segments = tagged.groupBy("_part", *keys).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.select(
