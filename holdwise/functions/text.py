@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 # Unicode white space, spelled out so that the same class works in Java and RE2.
 SPACE_CLASS = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The same characters as a plain string, for trimming without a regex.
+SPACE_CHARS = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                       0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 # A word character: Unicode letter, digit or underscore.
 WORD_CLASS = r"[\p{L}\p{N}_]"
 NON_WORD_CLASS = r"[^\p{L}\p{N}_]"
 
 
 def utrim(c: Column) -> Column:
-    """Trim Unicode white space from both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(c, rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
+    """Trim Unicode white space from both ends (Spark's one-argument trim only
+    removes spaces); a character-set trim, much cheaper than a regex."""
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def collapse_space(c: Column) -> Column:

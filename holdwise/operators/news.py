@@ -6,8 +6,8 @@ is then a whole token of the text, so each item's distinct tokens are exploded
 and equi-joined to a keyword index keyed by token; the index is small and is
 broadcast after a size check, so the large item table is never shuffled for the
 match.  A keyword made of one word run (or of one run of separators) is decided
-by the token equality alone; any other keyword is joined on its first word run
-and confirmed with a boundary regex on that item's text.
+by the token equality alone; any other keyword is joined on its longest word
+run and confirmed with a boundary regex on that item's text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from holdwise.functions.dates import parse_published
 from holdwise.functions.text import (
     NON_WORD_CLASS, WORD_CLASS, clean_company_name, inner_separators, regex_quote, strip_tbk, utrim, word_tokens,
 )
-from holdwise.operators.joins import broadcast_if_small, has_at_most
+from holdwise.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from holdwise.operators.ranking import rank_rows
 
 # Text shown for an item without a title.
@@ -79,8 +79,19 @@ def expand_aliases(keywords: DataFrame) -> DataFrame:
                           F.size("kw").cast("int").alias("n"))
 
 
+def longest(tokens: Column) -> Column:
+    """The longest element of a string array (the first among equals)."""
+    ranked = F.transform(tokens, lambda t, i: F.struct((-F.length(t)).alias("l"), i.alias("i"), t.alias("t")))
+    return F.array_min(ranked)["t"]
+
+
 def keyword_index(keywords: DataFrame) -> DataFrame:
-    """Keywords keyed by the token they join on, with the regex that confirms them."""
+    """Keywords keyed by the token they join on, with the regex that confirms them.
+
+    A keyword of several word runs joins on its longest run: every run of a
+    matching keyword is a whole token of the text, and a long run is rarer
+    than a short one such as 'pt', so fewer items reach the regex.
+    """
     kw = F.lower(F.col("keyword"))
     word_only = kw.rlike(f"^{WORD_CLASS}+$")
     sep_only = kw.rlike(f"^{NON_WORD_CLASS}+$")
@@ -88,10 +99,11 @@ def keyword_index(keywords: DataFrame) -> DataFrame:
     suffix = F.when(kw.rlike(f"{WORD_CLASS}$"), F.lit(f"(?!{WORD_CLASS})")).otherwise(F.lit(f"(?={WORD_CLASS})"))
     return keywords.select(
         "code",
-        F.when(word_only | sep_only, kw).otherwise(word_tokens(kw)[0]).alias("token"),
+        F.when(word_only | sep_only, kw).otherwise(longest(word_tokens(kw))).alias("token"),
         (word_only | sep_only).alias("exact"),
         F.when(~(word_only | sep_only), F.concat(prefix, regex_quote(kw), suffix)).alias("pattern"),
         sep_only.alias("sep_only"),
+        kw.alias("keyword_lower"),
     )
 
 
@@ -114,13 +126,20 @@ def match_pairs(items: DataFrame, keywords: DataFrame, carry: list[str] | None =
     """
     carry = list(carry or [])
     index = keyword_index(keywords)
-    with_separators = not has_at_most(index.where("sep_only"), 0)
+    stats = index.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("sep_only"), 1)).alias("seps")).first()
     tokens = word_tokens(F.col("text"))
-    if with_separators:
+    if stats["seps"]:
         tokens = F.concat(tokens, inner_separators(F.col("text")))
     exploded = items.select("item_id", "text", *carry, F.explode(F.array_distinct(tokens)).alias("token"))
-    joined = exploded.join(broadcast_if_small(index.drop("sep_only")), "token")
-    confirmed = joined.where(F.col("exact") | F.regexp_like(F.col("text"), F.col("pattern")))
+    side = index.drop("sep_only")
+    # The index has one row per keyword; it is broadcast when its counted size
+    # allows, otherwise the join shuffles on the token and adaptive execution
+    # splits tokens that are very common.
+    side = F.broadcast(side) if stats["n"] <= DEFAULT_BROADCAST_ROWS else side
+    joined = exploded.join(side, "token")
+    # The substring test is cheap and short-circuits most regex evaluations.
+    confirm = F.col("text").contains(F.col("keyword_lower")) & F.regexp_like(F.col("text"), F.col("pattern"))
+    confirmed = joined.where(F.col("exact") | confirm)
     return confirmed.select("code", "item_id", *carry)
 
 

@@ -12,7 +12,7 @@ from holdwise.operators import feeds
 from holdwise.operators import news
 from holdwise.operators import ownership as own
 from holdwise.operators.joins import broadcast_if_small
-from holdwise.session import new_work_dir
+from holdwise.session import checkpoint_root, new_work_dir
 from holdwise.sources.tables import read_table
 
 
@@ -161,7 +161,9 @@ def company_news_digest(spark: SparkSession, data_dir: str, k: int = 25) -> Data
     Pages are parsed only for links that survive the top-k, and never for an
     empty link.
     """
-    top = news.top_news(items(spark, data_dir), keywords(spark, data_dir), k)
+    checkpoint_root(spark)
+    # The top rows feed both the page filter and the final join: fix them once.
+    top = news.top_news(items(spark, data_dir), keywords(spark, data_dir), k).checkpoint(eager=True)
     responses = read_table(spark, data_dir, "article_responses")
     links = top.where(F.col("link") != "").select("link").distinct()
     wanted = responses.where(F.col("link") != "").join(broadcast_if_small(links), "link", "left_semi")
