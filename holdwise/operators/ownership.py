@@ -16,6 +16,7 @@ from holdwise.functions.categories import (
 )
 from holdwise.functions.dates import month_label, parse_month
 from holdwise.functions.formatting import grouped_integer, percent_text, trend_status
+from holdwise.operators.joins import broadcast_if_small
 
 
 def zero_if_null(c: str) -> Column:
@@ -166,12 +167,13 @@ def order_months(holdings: DataFrame) -> DataFrame:
 def latest_month_rows(holdings: DataFrame) -> DataFrame:
     """Holdings rows of each code's own latest valid month, month column added.
 
-    The latest month per code is a small aggregate joined back on code, so no
-    window has to hold a whole code's rows.
+    The latest month per code (one row per code) is broadcast after a size
+    check and joined back, so the holdings rows are never shuffled by code and
+    no task has to hold a whole code's rows.
     """
     dated = with_month(holdings).where(F.col("month").isNotNull())
     latest = dated.groupBy("code").agg(F.max("month").alias("latest"))
-    return (dated.join(latest, "code")
+    return (dated.join(broadcast_if_small(latest), "code")
             .where(F.col("month") == F.col("latest")).drop("latest"))
 
 
