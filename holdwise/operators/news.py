@@ -148,13 +148,14 @@ def match_news(items: DataFrame, keywords: DataFrame) -> DataFrame:
     return match_pairs(prepared_items(items), keywords).distinct()
 
 
-def first_copies(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def first_copies(pairs: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """Earliest arrival per ``keys`` by (fetched_at, feed_pos, item_pos, item_id).
 
     A min over a struct aggregates partially before the shuffle, so a key with
-    very many copies costs one row per map task.
+    very many copies costs one row per map task.  Long texts such as the
+    summary travel only when asked for in ``extra``.
     """
-    fields = ARRIVAL_ORDER + ["published_raw", "source", "summary"]
+    fields = ARRIVAL_ORDER + ["published_raw", "source"] + list(extra or [])
     first = F.min(F.struct(*[F.col(c) for c in fields])).alias("first")
     grouped = pairs.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"))
     return grouped.select(*keys, *[F.col(f"first.{c}").alias(c) for c in fields], "copies")
@@ -168,17 +169,15 @@ def newest_first(published_at: Column | str = "published_at") -> list[Column]:
 def company_news(items: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per code, matched items de-duplicated by exact trimmed (title, link) and
     ranked newest first (NULL times last, then arrival order)."""
-    carry = ["title", "link", "summary", "fetched_at", "feed_pos", "item_pos", "published_raw", "source"]
-    pairs = match_pairs(prepared_items(items), keywords, carry)
-    firsts = first_copies(pairs, ["code", "title", "link"]).withColumn(
-        "published_at", parse_published(F.col("published_raw")))
-    return rank_rows(firsts, newest_first(), keys=["code"])
+    return rank_rows(company_news_unranked(items, keywords), newest_first(), keys=["code"])
 
 
-def company_news_unranked(items: DataFrame, keywords: DataFrame) -> DataFrame:
-    carry = ["title", "link", "summary", "fetched_at", "feed_pos", "item_pos", "published_raw", "source"]
-    pairs = match_pairs(prepared_items(items), keywords, carry)
-    return first_copies(pairs, ["code", "title", "link"]).withColumn(
+def company_news_unranked(items: DataFrame, keywords: DataFrame, with_summary: bool = False) -> DataFrame:
+    """Matched first copies per (code, title, link) with their parsed publication time."""
+    carry = ["title", "link", "fetched_at", "feed_pos", "item_pos", "published_raw", "source"]
+    extra = ["summary"] if with_summary else []
+    pairs = match_pairs(prepared_items(items), keywords, carry + extra)
+    return first_copies(pairs, ["code", "title", "link"], extra).withColumn(
         "published_at", parse_published(F.col("published_raw")))
 
 
@@ -195,7 +194,7 @@ def top_news(items: DataFrame, keywords: DataFrame, k: int = 25) -> DataFrame:
 
 def dedupe_news(items: DataFrame) -> DataFrame:
     """First arrival of each exact trimmed (title, link) among all items, with its copies."""
-    prepared = prepared_items(items)
+    prepared = prepared_items(items).select("title", "link", *ARRIVAL_ORDER, "published_raw", "source")
     firsts = first_copies(prepared, ["title", "link"])
     return firsts.select("title", "link", "item_id", "copies")
 

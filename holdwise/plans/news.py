@@ -162,8 +162,12 @@ def company_news_digest(spark: SparkSession, data_dir: str, k: int = 25) -> Data
     empty link.
     """
     checkpoint_root(spark)
-    # The top rows feed both the page filter and the final join: fix them once.
-    top = news.top_news(items(spark, data_dir), keywords(spark, data_dir), k).checkpoint(eager=True)
+    # The top rows feed both the page filter and the final join: fix them once,
+    # with the summaries of just these items attached.
+    all_items = items(spark, data_dir)
+    top = news.top_news(all_items, keywords(spark, data_dir), k).checkpoint(eager=True)
+    summaries = news.prepared_items(all_items).select("item_id", "summary")
+    top = top.join(summaries.join(broadcast_if_small(top.select("item_id")), "item_id", "left_semi"), "item_id")
     responses = read_table(spark, data_dir, "article_responses")
     links = top.where(F.col("link") != "").select("link").distinct()
     wanted = responses.where(F.col("link") != "").join(broadcast_if_small(links), "link", "left_semi")
