@@ -18,6 +18,8 @@ JOBS: dict[str, Job] = {
     "legacy_pivot_report": ownership.legacy_pivot_report,
     "filter_code": ownership.filter_code,
     "side_totals": ownership.side_totals,
+    "monthly_category_sums": ownership.monthly_category_sums,
+    "unpivot_holdings": ownership.unpivot_holdings,
     "category_series": ownership.category_series,
     "flat_report": ownership.flat_report,
     "label_categories_positional": ownership.label_categories_positional,

@@ -64,6 +64,16 @@ def filter_code(spark: SparkSession, data_dir: str, codes: list[str] | None = No
     return holdings(spark, data_dir).where(F.col("code").isin(codes))
 
 
+def monthly_category_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 count sums per code and valid month (wide)."""
+    return own.monthly_wide(holdings(spark, data_dir))
+
+
+def unpivot_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long table: shares per code, month, side and category, zeros kept."""
+    return own.holdings_long(holdings(spark, data_dir))
+
+
 def side_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.side_totals(holdings(spark, data_dir))
 

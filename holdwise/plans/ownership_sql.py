@@ -231,6 +231,18 @@ SELECT month, direction, CAST(rank AS INTEGER) AS rank, code, CAST(change AS BIG
 FROM ranked WHERE rank <= 10
 """
 
+MONTHLY_CATEGORY_SUMS = f"""
+WITH {DATED}
+SELECT code, month, """ + ", ".join(f"CAST(sum(coalesce({s}_{c}, 0)) AS BIGINT) AS {s}_{c}"
+                                   for s in ("local", "foreign") for c in CATS) + """
+FROM dated WHERE month IS NOT NULL GROUP BY code, month
+"""
+
+UNPIVOT_HOLDINGS = f"""
+WITH {DATED}, {LONG}, {SUMS}
+SELECT code, month, side, category, shares FROM sums
+"""
+
 STREAM_MONTHLY_SUMMARY = MONTHLY_SUMMARY
 
 REFERENCE_SQL = {
@@ -256,4 +268,6 @@ REFERENCE_SQL = {
     "holdings_quality_check": HOLDINGS_QUALITY_CHECK,
     "foreign_flow_leaders": FOREIGN_FLOW_LEADERS,
     "stream_monthly_summary": STREAM_MONTHLY_SUMMARY,
+    "monthly_category_sums": MONTHLY_CATEGORY_SUMS,
+    "unpivot_holdings": UNPIVOT_HOLDINGS,
 }
