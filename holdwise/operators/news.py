@@ -240,16 +240,19 @@ def feed_health(items: DataFrame, feed_sources: DataFrame) -> DataFrame:
                          F.coalesce("bad_dates", zero).alias("bad_dates"), "last_fetch")
 
 
-def approx_news_reach(items: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_news_reach(items: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-empty links per feed and month of fetch, exact item counts.
 
-    HyperLogLog++ sketches merge across tasks, so a large feed is never held
-    whole; ``rsd`` is the relative standard deviation of the estimate.
+    DataSketches HLL sketches merge across tasks, so a large feed is never
+    held whole.  Small sets are kept as lists of hash coupons, which makes the
+    estimate practically exact below a few thousand links; above, the relative
+    error is about 1.04 / sqrt(2 ** lg_k).
     """
     month = F.trunc(F.col("fetched_at"), "month")
-    return items.groupBy("feed_url", month.alias("month")).agg(
-        F.approx_count_distinct(F.when(F.col("link") != "", F.col("link")), rsd).alias("links"),
+    sketched = items.groupBy("feed_url", month.alias("month")).agg(
+        F.hll_sketch_agg(F.when(F.col("link") != "", F.col("link")), lg_k).alias("sketch"),
         F.count(F.lit(1)).alias("items"))
+    return sketched.select("feed_url", "month", F.hll_sketch_estimate("sketch").alias("links"), "items")
 
 
 def lookup_company(holdings: DataFrame, companies: DataFrame) -> DataFrame:
