@@ -15,7 +15,7 @@ from holdwise.functions.dates import month_label, parse_month
 from holdwise.functions.formatting import percent_text
 from holdwise.operators import ownership as own
 from holdwise.operators.ranking import rank_rows
-from holdwise.session import new_work_dir
+from holdwise.session import checkpoint_root, new_work_dir
 from holdwise.sources.holding_files import TYPED_COLUMNS, parse_holding_lines
 from holdwise.sources.tables import read_table
 
@@ -131,17 +131,21 @@ def pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with both sides merged and the percent taken of the reported total.
 
     Columns are ``m<yyyyMM>_delta``, ``m<yyyyMM>_shares``, ``m<yyyyMM>_pct``,
-    ordered by real date.
+    ordered by real date.  Each (code, category) row first gathers its months
+    into a map (at most twelve entries a year); the map rows are checkpointed,
+    so the wide projection is planned over a plain scan.
     """
     change = own.combined_change_table(holdings(spark, data_dir))
-    keyed = change.select("code", "category", "category_label", "delta", "shares",
-                          percent_text(F.col("pct")).alias("pct"),
-                          F.concat(F.lit("m"), F.date_format("month", "yyyyMM")).alias("mkey"))
+    keyed = change.select("code", "category", "category_label",
+                          F.concat(F.lit("m"), F.date_format("month", "yyyyMM")).alias("mkey"),
+                          F.struct("delta", "shares", percent_text(F.col("pct")).alias("pct")).alias("v"))
     keys = month_keys(spark, change)
-    pivoted = (keyed.groupBy("code", "category", "category_label").pivot("mkey", keys)
-               .agg(F.first("delta").alias("delta"), F.first("shares").alias("shares"),
-                    F.first("pct").alias("pct")))
-    return pivoted
+    checkpoint_root(spark)
+    months = (keyed.groupBy("code", "category", "category_label")
+              .agg(F.map_from_entries(F.collect_list(F.struct("mkey", "v"))).alias("m"))
+              .checkpoint(eager=True))
+    cells = [months["m"][k][metric].alias(f"{k}_{metric}") for k in keys for metric in ("delta", "shares", "pct")]
+    return months.select("code", "category", "category_label", *cells)
 
 
 def legacy_pivot_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
