@@ -173,12 +173,19 @@ def company_news(items: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def company_news_unranked(items: DataFrame, keywords: DataFrame, with_summary: bool = False) -> DataFrame:
-    """Matched first copies per (code, title, link) with their parsed publication time."""
+    """Matched first copies per (code, title, link) with their parsed publication time.
+
+    With ``with_summary`` the trimmed summary of each first copy is joined back
+    by item_id after de-duplication, so long texts never go through its sort.
+    """
     carry = ["title", "link", "fetched_at", "feed_pos", "item_pos", "published_raw", "source"]
-    extra = ["summary"] if with_summary else []
-    pairs = match_pairs(prepared_items(items), keywords, carry + extra)
-    return first_copies(pairs, ["code", "title", "link"], extra).withColumn(
+    prepared = prepared_items(items)
+    pairs = match_pairs(prepared, keywords, carry)
+    firsts = first_copies(pairs, ["code", "title", "link"]).withColumn(
         "published_at", parse_published(F.col("published_raw")))
+    if with_summary:
+        firsts = firsts.join(prepared.select("item_id", "summary"), "item_id")
+    return firsts
 
 
 def top_news(items: DataFrame, keywords: DataFrame, k: int = 25) -> DataFrame:

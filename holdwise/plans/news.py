@@ -17,7 +17,11 @@ from holdwise.sources.tables import read_table
 
 
 def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news.keyword_rows(read_table(spark, data_dir, "companies"), read_table(spark, data_dir, "watchlist"))
+    """(code, keyword) rows, checkpointed: a job reads them several times (size
+    check, index, join), and recomputing even a small plan costs a job each time."""
+    checkpoint_root(spark)
+    kw = news.keyword_rows(read_table(spark, data_dir, "companies"), read_table(spark, data_dir, "watchlist"))
+    return kw.checkpoint(eager=True)
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
