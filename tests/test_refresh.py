@@ -16,17 +16,18 @@ def test_refresh_leaves_fresh_codes_alone(spark, data_root, scratch):
     codes = spark.read.parquet(f"{data}/holdings.parquet").select("code")
     status = {r["code"]: r["fresh"] for r in st.freshness(old, codes, as_of, 12).collect()}
     fresh = [c for c, ok in status.items() if ok]
-    new = plans.refresh_stale(spark, data, as_of=as_of, hours=12, out_dir=scratch)
+    new = plans.refresh_stale(spark, data, as_of=as_of, hours=12, out_dir=f"{scratch}/store")
     assert rows_of(new.where(F.col("code").isin(fresh))) == rows_of(old.where(F.col("code").isin(fresh)))
     assert new.count() >= old.count()
     assert new.groupBy("code", "link_hash").count().where("count > 1").count() == 0
-    refreshed = new.where(F.col("cached_at") == F.lit(as_of).cast("timestamp")).select("code").distinct().collect()
-    assert {r["code"] for r in refreshed} <= {c for c, ok in status.items() if not ok} | {
-        r["code"] for r in new.select("code").distinct().collect() if r["code"] not in status}
+    changed = set(rows_of(new)) - set(rows_of(old))
+    assert changed
+    assert {r[0] for r in changed} <= {c for c, ok in status.items() if not ok} | (
+        {r[0] for r in changed} - set(status))
 
 
 def test_forced_code_is_refreshed(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     as_of = plans.latest_cache_time(plans.news_store(spark, data)) + dt.timedelta(hours=1)
-    new = plans.refresh_stale(spark, data, as_of=as_of, hours=10_000, forced=["ZZZZ_NONE"], out_dir=scratch)
+    new = plans.refresh_stale(spark, data, as_of=as_of, hours=10_000, forced=["ZZZZ_NONE"], out_dir=f"{scratch}/store")
     assert new.count() == plans.news_store(spark, data).count()
