@@ -26,8 +26,13 @@ def test_refresh_leaves_fresh_codes_alone(spark, data_root, scratch):
         {r[0] for r in changed} - set(status))
 
 
-def test_forced_code_is_refreshed(spark, data_root, scratch):
+def test_absent_codes_are_added_and_stored_fresh_codes_kept(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
-    as_of = plans.latest_cache_time(plans.news_store(spark, data)) + dt.timedelta(hours=1)
-    new = plans.refresh_stale(spark, data, as_of=as_of, hours=10_000, forced=["ZZZZ_NONE"], out_dir=f"{scratch}/store")
-    assert new.count() == plans.news_store(spark, data).count()
+    old = plans.news_store(spark, data)
+    as_of = plans.latest_cache_time(old) + dt.timedelta(hours=1)
+    new = plans.refresh_stale(spark, data, as_of=as_of, hours=10_000, out_dir=f"{scratch}/store")
+    stored = {r["code"] for r in old.select("code").distinct().collect()}
+    assert rows_of(new.where(F.col("code").isin(list(stored)))) == rows_of(old)
+    added = {r["code"] for r in new.select("code").distinct().collect()} - stored
+    assert new.where(~F.col("code").isin(list(stored))).count() == new.count() - old.count()
+    assert all(r["cached_at"] == as_of for r in new.where(F.col("code").isin(list(added))).collect())
