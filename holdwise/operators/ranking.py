@@ -5,7 +5,8 @@ to one task, and a window with no partition key sends the whole table there.
 ``rank_rows`` range-partitions on (key, order), so a hot key is split over many
 tasks, numbers rows inside each partition, and adds the row counts of the
 earlier partitions of the same key.  The counts table has at most one row per
-(partition, key) segment.
+(partition, key) segment.  The numbered rows are checkpointed once, so the
+counts and the rows always come from the same numbering.
 """
 
 from __future__ import annotations
