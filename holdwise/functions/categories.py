@@ -25,9 +25,9 @@ CATEGORY_LABELS = {
     "OT": "others",
 }
 
-# Labels as the dashboard shows them when it renames columns by position: the
-# label list is in another order than the columns, so five categories carry the
-# wrong label.  Offered only as an opt-in view.
+# Labels assigned by column position with the label list in another order, so
+# five categories carry another category's label.  Offered only as an opt-in
+# view, for comparison with reports that label columns by position.
 POSITIONAL_LABELS = {
     "IS": "individual",
     "CP": "corporate",
