@@ -151,7 +151,12 @@ def attach_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_content(items_df: DataFrame, best: DataFrame) -> DataFrame:
-    joined = items_df.join(best, "link", "left")
+    """Attach article text by link; items without a link bypass the join, so the
+    many empty links never meet in one task."""
+    has_link = F.coalesce(F.col("link") != "", F.lit(False))
+    linked = items_df.where(has_link).join(best, "link", "left")
+    unlinked = items_df.where(~has_link).withColumn("content", F.lit(None).cast("string"))
+    joined = linked.unionByName(unlinked)
     summary = F.when(F.col("summary") != "", F.col("summary"))
     content = F.coalesce(F.col("content"), summary, F.lit(news.NO_SUMMARY))
     source = (F.when(F.col("content").isNotNull(), F.lit("article"))
