@@ -3,18 +3,20 @@
 The aggregate runs in complete mode with no watermark, so late rows for old
 months still count; its state (one row per code and month) lives in the
 checkpoint, and a restart resumes from the last committed batch without
-counting a file twice.  Each batch writes the whole result under its batch id,
-so a retried batch rewrites the same rows.
+counting a file twice.  Each batch writes the whole result to a fresh folder
+and then a commit marker named by its batch id; a batch whose marker exists is
+not written again, and readers take the highest committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdwise.operators.ownership import monthly_summary
 from holdwise.session import new_work_dir
-from holdwise.streaming.common import table_stream
+from holdwise.streaming.common import list_names, path_exists, read_text, table_stream, write_text
 
 
 def start(spark: SparkSession, holdings_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -22,8 +24,12 @@ def start(spark: SparkSession, holdings_stream: DataFrame, out_dir: str, checkpo
     summary = monthly_summary(holdings_stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+        marker = f"{out_dir}/commits/{batch_id}"
+        if path_exists(spark, marker):
+            return
+        target = f"{out_dir}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(target)
+        write_text(spark, marker, target)
 
     writer = (summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -32,10 +38,10 @@ def start(spark: SparkSession, holdings_stream: DataFrame, out_dir: str, checkpo
 
 
 def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The result of the newest batch written."""
-    written = spark.read.parquet(out_dir)
-    last = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == last).select("code", "month", "local", "foreign", "total")
+    """The result of the highest committed batch."""
+    done = [int(n) for n in list_names(spark, f"{out_dir}/commits") if n.isdigit()]
+    path = read_text(spark, f"{out_dir}/commits/{max(done)}").strip()
+    return spark.read.parquet(path).select("code", "month", "local", "foreign", "total")
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
