@@ -90,7 +90,8 @@ def keyword_index(keywords: DataFrame) -> DataFrame:
 
     A keyword of several word runs joins on its longest run: every run of a
     matching keyword is a whole token of the text, and a long run is rarer
-    than a short one such as 'pt', so fewer items reach the regex.
+    than a short one such as 'pt', so fewer items reach the regex.  Keywords
+    differing only in case give one index row.
     """
     kw = F.lower(F.col("keyword"))
     word_only = kw.rlike(f"^{WORD_CLASS}+$")
@@ -104,7 +105,7 @@ def keyword_index(keywords: DataFrame) -> DataFrame:
         F.when(~(word_only | sep_only), F.concat(prefix, regex_quote(kw), suffix)).alias("pattern"),
         sep_only.alias("sep_only"),
         kw.alias("keyword_lower"),
-    )
+    ).distinct()
 
 
 # -------------------------------------------------------------------- items
