@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from holdwise.session import new_work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and read it back.
+
+    It cuts the lineage: what is built on the result neither repeats the work
+    nor depends on the executors that did it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
