@@ -77,6 +77,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def document_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+                    max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.StructArray, pa.Array]]:
+    """(documents, texts) in runs of about ``max_bytes`` from batches whose first column is a struct of a document."""
+    for batch in batches:
+        rows = batch.column(0)
+        texts = pa.record_batch([strings(rows.field(text)), rows], ["text", "row"])
+        for part in slices(iter([texts]), "text", max_bytes):
+            yield part.column("row"), part.column("text")
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z lower-cased; all others stay."""
     table = np.arange(256, dtype=np.uint8)
@@ -84,9 +94,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return table[data]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word: a run without space, tab, LF, VT, FF or CR."""
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
+# Bytes between words: space, tab, LF, VT, FF and CR; and everything but letters and digits.
+SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word, a run without bytes of ``gaps``."""
+    gap = gaps[data]
     first = np.ones(len(data) + 1, bool)
     first[1:len(data)] = gap[:-1]
     first[bounds] = True  # a text begins a word even where the text before ended without a space
