@@ -34,18 +34,28 @@ ENCODINGS = {
 REMEMBERED = 500_000
 
 
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+_PLAIN = np.array([32 < b < 127 for b in range(256)])
+_TWO_BYTES = np.array([0xC3 <= b <= 0xDF for b in range(256)])  # first bytes of characters none of which is white space
+
+
 class PieceEncoder:
     """Token ids of many texts, each distinct piece of text encoded once.
 
-    A byte-level BPE tokenizer never joins what stands before a single space to
-    what follows it, so texts are cut there and the ids of the pieces put
-    together.  A space next to other white space, or to a character that might
-    be white space, is no cut.
+    A byte-level BPE tokenizer of the common kind splits text before it merges
+    bytes: always before a single space or line feed that stands between two
+    other characters, after such a line feed, and between a letter and a
+    punctuation mark.  Texts are cut only there, so the ids of the pieces put
+    together are the ids of the text.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has its own core and no more
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token: one character stands for one
+        self.width[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
 
     def forget(self) -> None:
@@ -54,7 +64,9 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and their number for each text."""
-        starts = np.union1d(self._cuts(data), bounds[:-1][np.diff(bounds) > 0])
+        cut = self._cuts(data)
+        cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         pieces, first, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED:
@@ -62,15 +74,26 @@ class PieceEncoder:
         known = np.array([self.place.get(x, -1) for x in pieces.tolist()], np.int64)
         new = np.flatnonzero(known < 0)
         if len(new):
+            # Pieces that begin with the space before a word can be encoded in one string.
+            a, b = starts[first[new]], ends[first[new]]
+            second = np.minimum(a + 1, len(data) - 1)
+            apart = ~((data[a] == 32) & (b - a > 1) & (_PLAIN[data[b - 1]] | _TWO_BYTES[data[b - 2]])
+                      & (_PLAIN[data[second]] | _TWO_BYTES[data[second]]))
+            order = np.argsort(apart, kind="stable")
+            new, a, b = new[order], a[order], b[order]
+            joined = int((~apart).sum())
             raw = data.tobytes()
-            texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            texts = [raw[i:j] for i, j in zip(a.tolist(), b.tolist())]
+            strings = [b"".join(texts[i:min(i + 1000, joined)]).decode() for i in range(0, joined, 1000)]
+            found = self.tokenizer.encode_batch_fast(strings + [x.decode() for x in texts[joined:]], add_special_tokens=False)
+            ids = np.concatenate([np.array(x.ids, np.int32) for x in found])
+            stop = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(b - a)) + 1
+            size = np.diff(stop, prepend=0)
             known[new] = np.arange(len(self.size), len(self.size) + len(new))
             self.place.update(zip(pieces[new].tolist(), known[new].tolist()))
-            size = np.fromiter(map(len, lists), np.int64, len(lists))
-            self.first = np.append(self.first, len(self.ids) + np.cumsum(size) - size)
+            self.first = np.append(self.first, len(self.ids) + stop - size)
             self.size = np.append(self.size, size)
-            self.ids = np.append(self.ids, np.fromiter((i for x in lists for i in x), np.int32, int(size.sum())))
+            self.ids = np.append(self.ids, ids)
         at = known[piece]
         size = self.size[at]
         before = np.cumsum(size) - size
@@ -80,13 +103,16 @@ class PieceEncoder:
 
     @staticmethod
     def _cuts(data: np.ndarray) -> np.ndarray:
-        """Spaces between two characters that are surely no white space."""
-        at = np.flatnonzero(data[2:-1] == 32) + 2
-        plain = np.array([32 < b < 128 for b in range(256)])
-        two_bytes = np.array([0xC3 <= b <= 0xDF for b in range(256)])  # first bytes of letters, none of white space
-        before = plain[data[at - 1]] | two_bytes[data[at - 2]]
-        after = plain[data[at + 1]] | two_bytes[data[at + 1]]
-        return at[before & after]
+        """Whether the tokenizer surely splits before each byte; unsure cases are no cut."""
+        cut = np.zeros(len(data) + 1, bool)
+        if len(data) > 3:
+            at = np.flatnonzero((data[2:-1] == 32) | (data[2:-1] == 10)) + 2
+            alone = ((_PLAIN[data[at - 1]] | _TWO_BYTES[data[at - 2]]) & (_PLAIN[data[at + 1]] | _TWO_BYTES[data[at + 1]]))
+            at = at[alone]
+            cut[at] = True
+            cut[at[data[at] == 10] + 1] = True
+            cut[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        return cut[:-1]
 
 
 def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_OF_TEXT, encoding: str = "dictionary",

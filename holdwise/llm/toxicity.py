@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdwise.llm.text_arrays import (NOT_LETTERS, document_slices, lower_ascii, slices, span_hashes, utf8, word_spans)
+from holdwise.llm.text_arrays import (NOT_LETTERS, document_slices, lower_ascii, mix, slices, span_hashes, utf8, word_spans)
 from holdwise.sources.tables import read_table
 
 # Labelled documents to learn from, words kept as features, and the fewest documents that must have a word.
 TRAINING_DOCUMENTS = 8000
 WORDS = 1000
 MIN_DOCUMENTS = 5
+# Bytes of a word's beginning that are features of their own.
+BEGINNINGS = (4, 6)
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 SENTENCES = T.ArrayType(T.StructType([T.StructField("sentence", T.StringType()), T.StructField("score", T.DoubleType())]))
 
@@ -39,26 +41,34 @@ class ToxicityModel:
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, sentence number and hash of every word, and the number of the first sentence of each text."""
+    """Text and sentence number of every word, hashes of its features, and the first sentence's number of each text.
+
+    A word's features are the word and, to catch inflected forms, how it begins.
+    """
     low = lower_ascii(data)
     starts, ends, text = word_spans(low, bounds, NOT_LETTERS)
     sentence = np.append(0, np.cumsum(SENTENCE_ENDS[data]))
     first = sentence[bounds] + np.arange(len(bounds))  # a text ends a sentence as well
-    return text, sentence[starts] + text, span_hashes(low, starts, ends), first
+    features = [span_hashes(low, starts, ends)]
+    features += [span_hashes(low, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in BEGINNINGS]
+    return text, sentence[starts] + text, np.stack(features), first
 
 
 def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         text, _, word, _ = _words(*utf8(batch.column("text")))
-        both = np.unique(np.stack([text.astype(np.uint64), word]), axis=1)
-        yield pa.record_batch([batch.column("toxic").take(pa.array(both[0].astype(np.int64))),
-                               pa.array(both[1].view(np.int64))], ["toxic", "word"])
+        text, word = np.tile(text, len(word)), word.ravel()
+        _, once = np.unique(mix(word + text.astype(np.uint64)), return_index=True)
+        yield pa.record_batch([batch.column("toxic").take(pa.array(text[once])), pa.array(word[once].view(np.int64))],
+                              ["toxic", "word"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each document its label, its sentences and the known words in them."""
     for batch in slices(batches, "text"):
         text, sentence, word, first = _words(*utf8(batch.column("text")))
+        order = np.argsort(np.tile(np.arange(len(text)), len(word)), kind="stable")
+        text, sentence, word = (x[order] for x in (np.tile(text, len(word)), np.tile(sentence, len(word)), word.ravel()))
         at = np.minimum(np.searchsorted(words, word), len(words) - 1)
         known = words[at] == word
         ends = np.searchsorted(text[known], np.arange(batch.num_rows + 1))
@@ -135,7 +145,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
             data, bounds = utf8(texts)
             text, sentence, word, first = _words(data, bounds)
             at = np.minimum(np.searchsorted(model.words, word), len(model.words) - 1)
-            weight = np.where(model.words[at] == word, model.weights[at], 0.0)
+            weight = np.where(model.words[at] == word, model.weights[at], 0.0).sum(0)
             new = np.flatnonzero(np.diff(sentence, prepend=-1))
             odds = (np.add.reduceat(weight, new) if len(new) else np.zeros(0)) + model.bias
             p = 1 / (1 + np.exp(-odds))
