@@ -25,7 +25,7 @@ from holdwise.sources.tables import read_table
 
 UNDETERMINED = "und"
 # Texts of each language that the trees are trained on, and how often a context must occur to be kept.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 1000
 MIN_CONTEXT = 100
 
 

@@ -19,15 +19,22 @@ from holdwise.sources.tables import read_table
 TRAINING_DOCUMENTS = 8000
 STEMS = 300
 STEM_CHARS = 5
-# How far a stem's counts must be from chance (chi square) to be a feature.
-TELLING = 60
+# A feature's counts must be this far from chance (chi square), and its log likelihoods differ by this much between domains.
+TELLING = 150
+RATIO = 4.0
+# Steps of the descent; below 2 their length keeps it stable.
+STEP = 1.6
 ROUNDS = 30
 TOLERANCE = 1e-3
 
 
+# White space, and the seams between words and punctuation.
+_BREAKS = r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])|(?<=[^\p{L}\p{N}\s])(?=[\p{L}\p{N}])"
+
+
 def _stems(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row for each word of each text, at least one for each document."""
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
+    """One row for each word or run of punctuation of each text, at least one for each document."""
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), _BREAKS)
     return docs.select(*keep, F.explode(words).alias("word")).select(*keep, F.nullif(F.left("word", F.lit(STEM_CHARS)), F.lit("")).alias("stem"))
 
 
@@ -50,7 +57,8 @@ def train(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[Dat
     expected = [F.col("all") * s for s in share]
     telling = sum((F.pow(F.col("n")[k] - e, 2) / (e + 1) for k, e in enumerate(expected)), F.lit(0.0))
     weights = F.array(*[F.log((F.col("n")[k] + 10 * s) / (F.col("all") * s + 10 * s)) for k, s in enumerate(share)])
-    top = counts.where(telling > TELLING).orderBy(telling.desc(), "stem").limit(STEMS).select("stem", weights.alias("weights"))
+    top = (counts.where((telling > TELLING) & (F.array_max(weights) - F.array_min(weights) > RATIO)).orderBy(telling.desc(), "stem").limit(STEMS)
+           .select("stem", weights.alias("weights")))
     priors = [float(x) + 1 for x in documents]
     return top, [p / sum(priors) for p in priors]
 
@@ -77,7 +85,7 @@ def fit_rates(scored: DataFrame, targets: list[float]) -> Column:
     have = [float(x or 0) for x in scored.agg(*sums).first()]
     scale = [max(x, 1e-9) for x in have]
     for _ in range(ROUNDS):
-        step = [(want - x) / s for want, x, s in zip(targets, have, scale)]
+        step = [STEP * (want - x) / s for want, x, s in zip(targets, have, scale)]
         if max(abs(want - x) for want, x in zip(targets, have)) <= TOLERANCE * max(sum(targets), 1e-9):
             break
         rate = F.greatest(F.lit(0.0), rate + sum((F.col("p")[k] * s for k, s in enumerate(step)), F.lit(0.0)))
