@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdwise.llm.components import connected_components
@@ -30,6 +30,9 @@ from holdwise.llm.text_arrays import lower_ascii, mix, shingles, slices, utf8
 from holdwise.sources.tables import read_table
 
 PIECES = 2
+# Words of 64 parity bits kept of each set.
+PARITIES = 4
+_PARITY = [f"parity{k}" for k in range(PARITIES)]
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -43,9 +46,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ignored; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    described = saved(docs.mapInArrow(
-        lambda batches: _describe(batches, width, percent),
-        "doc_id long, n_shingles long, set_id long, signatures array<long>"), "shingle-sets")
+    described = saved(docs.mapInArrow(lambda batches: _describe(batches, width),
+                                      "doc_id long, n_shingles long, set_id long"), "shingle-sets")
     links = _links(docs, described, width, percent)
     components = connected_components(links, "a", "b")
     sets = (described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
@@ -103,50 +105,76 @@ def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number for each set; equal sets have equal numbers."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))
+    ends = np.cumsum(sizes)
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         data, bounds = utf8(batch.column("text"))
         text, hashes = shingles(lower_ascii(data), bounds, width)
-        n = batch.num_rows
-        sizes = np.bincount(text, minlength=n)
-        sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))
-        ends = np.cumsum(sizes)
-        set_id = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
-        owner, signature = signatures(text, hashes, sizes, percent)
-        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(set_id.view(np.int64)),
-                               _lists(owner, signature, n)], ["doc_id", "n_shingles", "set_id", "signatures"])
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(_set_ids(hashes, sizes))],
+                              ["doc_id", "n_shingles", "set_id"])
+
+
+def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Every signature of every set, once for the copies that one task reads."""
+    seen: set[int] = set()
+    for batch in slices(batches, "text"):
+        data, bounds = utf8(batch.column("text"))
+        text, hashes = shingles(lower_ascii(data), bounds, width)
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        set_id = _set_ids(hashes, sizes)
+        new = np.zeros(len(set_id), bool)
+        for k, number in enumerate(set_id.tolist()):
+            new[k] = number not in seen
+            seen.add(number)
+        owner, signature = signatures(text[new[text]], hashes[new[text]], np.where(new, sizes, 0), percent)
+        yield pa.record_batch([pa.array(signature.view(np.int64)), pa.array(set_id[owner])], ["signature", "set_id"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Size, parities and elements of each set; a parity bit tells whether a part of the domain holds an odd number of them."""
     for batch in slices(batches, "text"):
         data, bounds = utf8(batch.column("text"))
         text, hashes = shingles(lower_ascii(data), bounds, width)
-        yield pa.record_batch([batch.column("set_id"), _lists(text, hashes, batch.num_rows)], ["set_id", "shingles"])
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        bit, lane = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(PARITIES)
+        first = np.cumsum(sizes) - sizes
+        parity = [pa.array(np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), first).view(np.int64))
+                  for k in range(PARITIES)]
+        yield pa.record_batch([batch.column("set_id"), pa.array(sizes), *parity, _lists(text, hashes, batch.num_rows)],
+                              ["set_id", "size", *_PARITY, "shingles"])
 
 
 def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links (a, b) between different sets, enough to connect all that are connected."""
-    distinct = (described.where("size(signatures) > 0").groupBy("set_id")
-                .agg(F.min_by("signatures", "doc_id").alias("signatures")))
-    signed = distinct.select("set_id", F.explode("signatures").alias("signature"))
-    shared = (signed.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low <> high").select("signature"))
-    groups = saved(signed.join(shared, "signature", "left_semi"), "signature-groups")
-    chosen = (described.join(groups.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    signed = docs.select("text").mapInArrow(lambda batches: _sign(batches, width, percent), "signature long, set_id long")
+    same = Window.partitionBy("signature")
+    groups = saved(signed.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
+                   .where("low <> high").select("signature", "set_id").distinct(), "signature-groups")
+    # Saved, so that the size of this side is known when the texts are fetched.
+    chosen = saved(described.join(groups.select("set_id").distinct(), "set_id", "left_semi")
+                   .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "shared-sets")
     sets = saved(docs.join(chosen, "doc_id").select("set_id", "text")
-                 .mapInArrow(lambda batches: _sets(batches, width), "set_id long, shingles array<long>"), "sets")
+                 .mapInArrow(lambda batches: _sets(batches, width),
+                             f"set_id long, size long, {', '.join(f'{c} long' for c in _PARITY)}, shingles array<long>"), "sets")
 
-    by_hub = saved(_compared(_hub_pairs(groups), sets, percent), "compared")
+    hubs = saved(_hub_pairs(groups), "hub-pairs")
+    by_hub = saved(_compared(hubs, sets, percent), "compared")
     linked = by_hub.where("alike").select("a", "b")
-    families = connected_components(by_hub, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    families = connected_components(hubs, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     components = connected_components(linked, "a", "b").withColumnRenamed("node", "set_id")
     placed = (families.join(components, "set_id", "left")
               .select("family", "set_id", F.coalesce("component", "set_id").alias("component")))
     apart = (placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("family"))
     rest = saved(placed.join(apart, "family", "left_semi"), "families-apart")
-    pairs = _pairs_apart(rest, sets, percent).join(by_hub.select("a", "b"), ["a", "b"], "left_anti")
+    pairs = _pairs_apart(rest, sets, percent).join(hubs, ["a", "b"], "left_anti")
     return linked.union(saved(_compared(pairs, sets, percent), "compared").where("alike").select("a", "b"))
 
 
@@ -169,26 +197,35 @@ def _pairs_apart(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Elements that no other component has are in no intersection of such a pair,
     which bounds its similarity before the sets are fetched.
     """
-    elements = (sets.join(rest, "set_id").select("set_id", "family", "component", F.size("shingles").alias("size"),
+    elements = (sets.join(rest, "set_id").select("set_id", "family", "component", "size", *_PARITY,
                                                  F.explode("shingles").alias("shingle")))
     spread = (elements.groupBy("family", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low <> high").select("family", "shingle"))
-    left = (elements.join(spread, ["family", "shingle"]).groupBy("family", "component", "set_id", "size")
+    left = (elements.join(spread, ["family", "shingle"]).groupBy("family", "component", "set_id", "size", *_PARITY)
             .agg(F.count(F.lit(1)).alias("common")).where(100 * F.col("common") >= percent * F.col("size")))
-    right = left.select("family", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "component", "size", "common")])
+    right = left.select("family", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "family"])
     most = F.least("common", "other_common")
     return (left.join(right, "family")
-            .where((F.col("component") < F.col("other_component"))
+            .where((F.col("component") < F.col("other_component")) & _may_be_alike("", "other_", percent)
                    & (100 * most >= percent * (F.col("size") + F.col("other_size") - most)))
             .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")))
 
 
+def _may_be_alike(left: str, right: str, percent: int) -> Column:
+    """False if more parities differ than two sets of these sizes may have elements that the other lacks."""
+    differ = sum(F.bit_count(F.col(left + c).bitwiseXOR(F.col(right + c))) for c in _PARITY)
+    return (100 + percent) * differ <= (100 - percent) * (F.col(left + "size") + F.col(right + "size"))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``alike``: whether their sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.select("a", "b", (100 * common >= percent * (F.size("left") + F.size("right") - common)).alias("alike"))
+    """The pairs with ``alike``: whether their sets reach the similarity; pairs that surely don't may be left out."""
+    side = lambda name, *columns: sets.select(*[F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in columns])
+    for name in ("a", "b"):
+        pairs = pairs.join(side(name, "set_id", "size", *_PARITY), name)
+    close = saved(pairs.where(_may_be_alike("a_", "b_", percent)).select("a", "b"), "close-pairs")
+    both = close.join(side("a", "set_id", "shingles"), "a").join(side("b", "set_id", "shingles"), "b")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return both.select("a", "b", (100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common)).alias("alike"))
 
 
 def near_copies_of_three_word_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
