@@ -11,8 +11,9 @@ equi-join that misses nothing.
 
 Equal sets are one node from the start.  Groups of sets that share a signature
 are first compared with one hub each; sets that are then still in different
-components are compared with each other, unless their sizes and the elements
-that only they have already rule a link out.
+components are compared with each other.  Parity bits of each set, which bound
+from below in how many elements two sets differ, rule most pairs out before
+their elements are fetched.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select("doc_id", "text")
     described = saved(docs.mapInArrow(lambda batches: _describe(batches, width),
-                                      "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+                                      f"doc_id long, n_shingles long, set_id long, {', '.join(f'{c} long' for c in _PARITY)}"),
+                      "shingle-sets")
     links = _links(docs, described, width, percent)
     components = connected_components(links, "a", "b")
     sets = (described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
@@ -113,12 +115,18 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Size, number and parities of each document's set; a parity bit tells whether a part of the domain holds an odd number."""
     for batch in slices(batches, "text"):
         data, bounds = utf8(batch.column("text"))
         text, hashes = shingles(lower_ascii(data), bounds, width)
         sizes = np.bincount(text, minlength=batch.num_rows)
-        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(_set_ids(hashes, sizes))],
-                              ["doc_id", "n_shingles", "set_id"])
+        bit, lane = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(PARITIES)
+        parity = np.zeros((PARITIES, batch.num_rows), np.uint64)
+        some = np.flatnonzero(sizes)
+        for k in range(PARITIES if len(some) else 0):
+            parity[k, some] = np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), (np.cumsum(sizes) - sizes)[some])
+        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(_set_ids(hashes, sizes)),
+                               *[pa.array(x.view(np.int64)) for x in parity]], ["doc_id", "n_shingles", "set_id", *_PARITY])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -138,17 +146,10 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Size, parities and elements of each set; a parity bit tells whether a part of the domain holds an odd number of them."""
     for batch in slices(batches, "text"):
         data, bounds = utf8(batch.column("text"))
         text, hashes = shingles(lower_ascii(data), bounds, width)
-        sizes = np.bincount(text, minlength=batch.num_rows)
-        bit, lane = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(PARITIES)
-        first = np.cumsum(sizes) - sizes
-        parity = [pa.array(np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), first).view(np.int64))
-                  for k in range(PARITIES)]
-        yield pa.record_batch([batch.column("set_id"), pa.array(sizes), *parity, _lists(text, hashes, batch.num_rows)],
-                              ["set_id", "size", *_PARITY, "shingles"])
+        yield pa.record_batch([batch.column("set_id"), _lists(text, hashes, batch.num_rows)], ["set_id", "shingles"])
 
 
 def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
@@ -157,28 +158,27 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> D
     same = Window.partitionBy("signature")
     groups = saved(signed.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
                    .where("low <> high").select("signature", "set_id").distinct(), "signature-groups")
-    # Saved, so that the size of this side is known when the texts are fetched.
-    chosen = saved(described.join(groups.select("set_id").distinct(), "set_id", "left_semi")
-                   .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "shared-sets")
-    sets = saved(docs.join(chosen, "doc_id").select("set_id", "text")
-                 .mapInArrow(lambda batches: _sets(batches, width),
-                             f"set_id long, size long, {', '.join(f'{c} long' for c in _PARITY)}, shingles array<long>"), "sets")
+    sketches = saved(described.join(groups.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+                          *[F.first(c).alias(c) for c in _PARITY]), "set-sketches")
+    groups = groups.join(sketches.drop("doc_id"), "set_id")
 
-    hubs = saved(_hub_pairs(groups), "hub-pairs")
-    by_hub = saved(_compared(hubs, sets, percent), "compared")
-    linked = by_hub.where("alike").select("a", "b")
-    families = connected_components(hubs, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    by_hub = saved(_hub_pairs(groups, percent), "hub-pairs")
+    linked = _alike(by_hub, docs, sketches, width, percent)
     components = connected_components(linked, "a", "b").withColumnRenamed("node", "set_id")
-    placed = (families.join(components, "set_id", "left")
-              .select("family", "set_id", F.coalesce("component", "set_id").alias("component")))
-    apart = (placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("family"))
-    rest = saved(placed.join(apart, "family", "left_semi"), "families-apart")
-    pairs = _pairs_apart(rest, sets, percent).join(hubs, ["a", "b"], "left_anti")
-    return linked.union(saved(_compared(pairs, sets, percent), "compared").where("alike").select("a", "b"))
-
-
-def _hub_pairs(groups: DataFrame) -> DataFrame:
+    placed = groups.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("signature"))
+    left = placed.join(apart, "signature")
+    right = left.select("signature", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "signature"])
+    pairs = (left.join(right, "signature")
+             .where((F.col("component") < F.col("other_component")) & _may_be_alike("", "other_", percent))
+             .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct())
+    rest = saved(pairs.join(by_hub, ["a", "b"], "left_anti"), "pairs-apart")
+    return linked.union(_alike(rest, docs, sketches, width, percent))
+
+
+def _hub_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """Each set with the hub of every signature it shares: the set that shares most with others.
 
     In a family of edited copies that is the text they were made from, or a
@@ -186,29 +186,11 @@ def _hub_pairs(groups: DataFrame) -> DataFrame:
     """
     sharing = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     ties = groups.join(sharing, "signature").groupBy("set_id").agg(F.sum("n").alias("ties"))
-    hubs = groups.join(ties, "set_id").groupBy("signature").agg(F.max(F.struct("ties", "set_id"))["set_id"].alias("hub"))
-    return (groups.join(hubs, "signature").where("set_id <> hub")
-            .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
-
-
-def _pairs_apart(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one family but different components that could still reach the similarity.
-
-    Elements that no other component has are in no intersection of such a pair,
-    which bounds its similarity before the sets are fetched.
-    """
-    elements = (sets.join(rest, "set_id").select("set_id", "family", "component", "size", *_PARITY,
-                                                 F.explode("shingles").alias("shingle")))
-    spread = (elements.groupBy("family", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low <> high").select("family", "shingle"))
-    left = (elements.join(spread, ["family", "shingle"]).groupBy("family", "component", "set_id", "size", *_PARITY)
-            .agg(F.count(F.lit(1)).alias("common")).where(100 * F.col("common") >= percent * F.col("size")))
-    right = left.select("family", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "family"])
-    most = F.least("common", "other_common")
-    return (left.join(right, "family")
-            .where((F.col("component") < F.col("other_component")) & _may_be_alike("", "other_", percent)
-                   & (100 * most >= percent * (F.col("size") + F.col("other_size") - most)))
-            .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")))
+    sketch = ["set_id", "size", *_PARITY]
+    hubs = (groups.join(ties, "set_id").groupBy("signature").agg(F.max(F.struct("ties", *sketch)).alias("hub"))
+            .select("signature", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in sketch]))
+    return (groups.join(hubs, "signature").where((F.col("set_id") != F.col("hub_set_id")) & _may_be_alike("", "hub_", percent))
+            .select(F.least("set_id", "hub_set_id").alias("a"), F.greatest("set_id", "hub_set_id").alias("b")).distinct())
 
 
 def _may_be_alike(left: str, right: str, percent: int) -> Column:
@@ -217,15 +199,17 @@ def _may_be_alike(left: str, right: str, percent: int) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col(left + "size") + F.col(right + "size"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``alike``: whether their sets reach the similarity; pairs that surely don't may be left out."""
-    side = lambda name, *columns: sets.select(*[F.col(c).alias(name if c == "set_id" else f"{name}_{c}") for c in columns])
-    for name in ("a", "b"):
-        pairs = pairs.join(side(name, "set_id", "size", *_PARITY), name)
-    close = saved(pairs.where(_may_be_alike("a_", "b_", percent)).select("a", "b"), "close-pairs")
-    both = close.join(side("a", "set_id", "shingles"), "a").join(side("b", "set_id", "shingles"), "b")
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return both.select("a", "b", (100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common)).alias("alike"))
+def _alike(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity, by their elements."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # Saved, so that the size of this side is known when the texts are fetched.
+    chosen = saved(sketches.join(needed, "set_id", "left_semi").select("set_id", "doc_id"), "compared-documents")
+    sets = saved(docs.join(chosen, "doc_id").select("set_id", "text")
+                 .mapInArrow(lambda batches: _sets(batches, width), "set_id long, shingles array<long>"), "sets")
+    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
+    common = F.size(F.array_intersect("left", "right"))
+    return saved(both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"), "links")
 
 
 def near_copies_of_three_word_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
