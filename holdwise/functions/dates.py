@@ -14,7 +14,7 @@ SNAPSHOT_DATE_FORMATS = ["d/M/yyyy", "d-MMM-yyyy", "dd-MMM-yy"]
 # Formats of publication times after the optional weekday is removed and 'GMT'
 # is written as '+0000': RFC 822 and ISO 8601 with an offset.
 RFC822_FORMATS = ["d MMM yyyy HH:mm:ss Z", "d MMM yyyy HH:mm Z"]
-ISO8601_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"]
+ISO8601_FORMATS = [f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]{zone}" for zone in ("XXX", "XX", "X")]
 
 
 def parse_day_first(text: Column, formats: list[str] | None = None) -> Column:

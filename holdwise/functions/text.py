@@ -59,4 +59,4 @@ def regex_quote(c: Column) -> Column:
 
 def tag_to_space(html: Column) -> Column:
     """Every '<' up to the next '>' replaced by a space."""
-    return F.regexp_replace(html, r"<[^>]+>", " ")
+    return F.regexp_replace(html, r"<[^>]*>", " ")

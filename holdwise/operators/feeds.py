@@ -56,10 +56,8 @@ def _local(tag) -> str:
 
 
 def _child(el, name: str):
-    for c in el:
-        if _local(c.tag) == name:
-            return c
-    return None
+    """First child of that name in the element's own namespace, so ``media:title`` is no ``title``."""
+    return el.find(el.tag[:len(el.tag) - len(_local(el.tag))] + name)
 
 
 def _text(el) -> str:

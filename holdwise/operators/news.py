@@ -197,7 +197,7 @@ def top_news(items: DataFrame, keywords: DataFrame, k: int = 25) -> DataFrame:
     """
     firsts = company_news_unranked(items, keywords)
     w = Window.partitionBy("code").orderBy(*newest_first())
-    return firsts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return firsts.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
 
 
 def dedupe_news(items: DataFrame) -> DataFrame:

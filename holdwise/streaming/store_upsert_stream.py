@@ -1,10 +1,11 @@
 """Staged store updates folded into the news store as a stream.
 
-Every micro-batch merges its updates into the current snapshot with refresh
-semantics and writes a new snapshot folder; the snapshot being read is never
-overwritten.  A commit marker named by the batch id is written last, so after
-a restart a batch that already committed is skipped and one that did not is
-merged again from the same base snapshot into a fresh folder.
+Updates may arrive in any order and spread over any files.  The stream keeps,
+for each touched key, only the updates that decide its row: the latest one and
+the latest one with a valid date.  The store is this small table merged into
+the initial store, so it is not rewritten for every batch and equals one merge
+of all updates in update_id order.  A commit marker named by the batch id is
+written last, so after a restart a batch that already committed is skipped.
 """
 
 from __future__ import annotations
@@ -12,33 +13,46 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdwise.operators.store import STORE_COLUMNS, store_rows, upsert_refresh
+from holdwise.operators.store import KEY, STORE_COLUMNS, store_rows, upsert_refresh
 from holdwise.session import new_work_dir
 from holdwise.sources.tables import table_path
 from holdwise.streaming.common import list_names, path_exists, read_text, table_stream, write_text
 
 
-def current_snapshot(spark: SparkSession, work: str, initial: str) -> str:
-    """Path of the snapshot written by the highest committed batch, else the initial store."""
+def deciding_updates(rows: DataFrame) -> DataFrame:
+    """Of the store rows of each key, the last one and the last one with a date."""
+    row = F.struct(*rows.columns)
+    dated = F.when(F.col("published_at").isNotNull(), F.col("update_id"))
+    kept = rows.groupBy(*KEY).agg(F.max_by(row, "update_id").alias("last"), F.max_by(row, dated).alias("dated"))
+    return (kept.select(F.explode(F.array_distinct(F.array_compact(F.array("last", "dated")))).alias("row"))
+            .select("row.*"))
+
+
+def _committed(spark: SparkSession, work: str) -> DataFrame | None:
+    """Deciding updates of all committed batches."""
     done = [int(n) for n in list_names(spark, f"{work}/commits") if n.isdigit()]
-    return read_text(spark, f"{work}/commits/{max(done)}").strip() if done else initial
+    return spark.read.parquet(read_text(spark, f"{work}/commits/{max(done)}").strip()) if done else None
+
+
+def current_store(spark: SparkSession, work: str, initial: str) -> DataFrame:
+    """The store at ``initial`` with all updates committed so far."""
+    store, updates = spark.read.parquet(initial), _committed(spark, work)
+    return (store if updates is None else upsert_refresh(store, updates)).select(*STORE_COLUMNS)
 
 
-def start(spark: SparkSession, updates_stream: DataFrame, initial_store: str, work: str,
-          available_now: bool = True):
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{work}/commits/{batch_id}"
+def start(updates_stream: DataFrame, work: str, available_now: bool = True):
+    def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, marker = batch.sparkSession, f"{work}/commits/{batch_id}"
         if path_exists(spark, marker):
             return
-        base = current_snapshot(spark, work, initial_store)
-        merged = upsert_refresh(spark.read.parquet(base), store_rows(batch))
-        target = f"{work}/snapshots/{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(target)
+        rows, before = store_rows(batch), _committed(spark, work)
+        target = f"{work}/updates/{batch_id}-{uuid.uuid4().hex[:8]}"
+        deciding_updates(rows if before is None else before.unionByName(rows)).write.mode("errorifexists").parquet(target)
         write_text(spark, marker, target)
 
-    writer = (updates_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-              .foreachBatch(merge_batch))
+    writer = updates_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(fold_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -46,7 +60,5 @@ def start(spark: SparkSession, updates_stream: DataFrame, initial_store: str, wo
 def stream_store_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fold the store_updates stream into the news store; return the final store."""
     work = work_dir or new_work_dir(spark, "stream_store_upsert")
-    initial = table_path(data_dir, "news_store")
-    query = start(spark, table_stream(spark, data_dir, "store_updates", max_files=1), initial, work)
-    query.awaitTermination()
-    return spark.read.parquet(current_snapshot(spark, work, initial)).select(*STORE_COLUMNS)
+    start(table_stream(spark, data_dir, "store_updates"), work).awaitTermination()
+    return current_store(spark, work, table_path(data_dir, "news_store"))

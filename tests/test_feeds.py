@@ -50,3 +50,11 @@ def test_parse_feed_payloads_job(spark):
     assert sorted((r["payload_id"], r["kind"]) for r in parsed) == [(1, "item"), (1, "item"), (2, "rejected"),
                                                                      (3, "rejected")]
     assert {r["fetched_at"] for r in parsed} == {t}
+
+
+def test_fields_of_other_namespaces_are_no_plain_fields():
+    item = ("<item><media:title>M</media:title><atom:link href='x'/><itunes:summary>I</itunes:summary>"
+            "<title>T</title><link>https://a/1</link><description>D</description></item>")
+    xml = ("<rss xmlns:media='m' xmlns:atom='http://www.w3.org/2005/Atom' xmlns:itunes='i'><channel><title>F</title>"
+           f"{item}</channel></rss>")
+    assert feeds.parse_feed(xml, None) == (True, [("T", "https://a/1", "D", "", "F")])

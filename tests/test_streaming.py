@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from holdwise.operators.ownership import monthly_summary
-from holdwise.operators.store import STORE_COLUMNS, store_rows, upsert_refresh
+from holdwise.operators.news import company_news_unranked, keyword_rows
+from holdwise.operators.store import store_rows, upsert_refresh
 from holdwise.streaming import monthly_summary_stream as mss
 from holdwise.streaming import store_upsert_stream as sus
+from holdwise.streaming.company_news_stream import matched_stream
 from tests.helpers import rows_of
 
 
@@ -41,22 +43,36 @@ def test_monthly_summary_stream_survives_restart(spark, data_root, scratch):
     assert rows_of(mss.latest_result(spark, out)) == rows_of(monthly_summary(holdings))
 
 
-def test_store_upsert_stream_equals_batch_merge(spark, data_root, scratch):
+def test_store_upsert_stream_equals_batch_merge_in_any_order(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     updates = spark.read.parquet(f"{data}/store_updates.parquet")
-    source = os.path.join(scratch, "updates")
-    staged = os.path.join(scratch, "staged")
+    source, staged = os.path.join(scratch, "updates"), os.path.join(scratch, "staged")
     os.makedirs(source)
-    batches = sorted(r[0] for r in updates.select("batch_id").distinct().collect())
-    for b in batches:
-        updates.where(F.col("batch_id") == b).coalesce(1).write.parquet(os.path.join(staged, f"b{b:05d}"))
-        stage(staged, f"b{b:05d}", source)
-    work = os.path.join(scratch, "work")
-    initial = f"{data}/news_store.parquet"
-    stream = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    sus.start(spark, stream, initial, work).awaitTermination()
-    again = spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    sus.start(spark, again, initial, work).awaitTermination()
-    final = spark.read.parquet(sus.current_snapshot(spark, work, initial)).select(*STORE_COLUMNS)
+    # Scattered: each file holds updates of the whole range.
+    split_into_files(updates.withColumn("at_random", F.abs(F.xxhash64("update_id"))), staged, 4, "at_random")
+    work, initial = os.path.join(scratch, "work"), f"{data}/news_store.parquet"
+    stream = lambda: spark.readStream.schema(updates.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    for parts in ([3, 1], [0, 2]):
+        for p in parts:
+            stage(staged, f"part{p}", source)
+        sus.start(stream(), work).awaitTermination()
     batch = upsert_refresh(spark.read.parquet(initial), store_rows(updates))
-    assert rows_of(final) == rows_of(batch)
+    assert rows_of(sus.current_store(spark, work, initial)) == rows_of(batch)
+
+
+def test_late_news_is_emitted_once(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    items = spark.read.parquet(f"{data}/news_items.parquet")
+    middle = items.approxQuantile("item_id", [0.5], 0)[0]
+    source, staged = os.path.join(scratch, "items"), os.path.join(scratch, "staged")
+    os.makedirs(source)
+    split_into_files(items.withColumn("older", (F.col("item_id") <= middle).cast("int")), staged, 2, "older")
+    keywords = keyword_rows(spark.read.parquet(f"{data}/companies.parquet"), spark.read.parquet(f"{data}/watchlist.parquet"))
+    out = os.path.join(scratch, "out")
+    for part in ("part0", "part1"):  # the newer half first
+        stage(staged, part, source)
+        stream = spark.readStream.schema(items.schema).parquet(source)
+        (matched_stream(stream, keywords).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start().awaitTermination())
+    key = ["code", "title", "link"]
+    assert rows_of(spark.read.parquet(out).select(*key)) == rows_of(company_news_unranked(items, keywords).select(*key))
