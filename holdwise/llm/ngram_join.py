@@ -31,6 +31,10 @@ from holdwise.llm.text_arrays import lower_ascii, mix, shingles, slices, utf8
 from holdwise.sources.tables import read_table
 
 PIECES = 2
+# Signatures of fewer than LEAST elements say next to nothing and would tie unrelated sets together.  Sets that may
+# differ in MANY elements or more share so many signatures that they are found without these.
+LEAST = 3
+MANY = 16
 # Words of 64 parity bits kept of each set.
 PARITIES = 4
 _PARITY = [f"parity{k}" for k in range(PARITIES)]
@@ -90,12 +94,15 @@ def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
         low = np.bincount(cell, (h & np.uint64(0xFFFFFFFF)).astype(np.float64), cells).astype(np.uint64)
         high = np.bincount(cell, (h >> np.uint64(32)).astype(np.float64), cells).astype(np.uint64)
         piece = (low + (high << np.uint64(32))).reshape(-1, PIECES)
+        count = np.bincount(cell, minlength=cells).reshape(-1, PIECES)
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = ((band + up)[owner] << 32) + np.arange(len(owner)) - base[owner]
         for left_out in range(PIECES):
             rest = piece.sum(1, dtype=np.uint64) - piece[:, left_out]
-            found.append(mix(rest + mix(label.astype(np.uint64) * np.uint64(PIECES) + np.uint64(left_out))))
-            owners.append(owner)
+            telling = (count.sum(1) - count[:, left_out] >= LEAST) | (most[owner] < MANY)
+            signature = mix(rest + mix(label.astype(np.uint64) * np.uint64(PIECES) + np.uint64(left_out)))
+            found.append(signature[telling])
+            owners.append(owner[telling])
     owner, found = np.concatenate(owners), np.concatenate(found)
     order = np.argsort(owner, kind="stable")
     return owner[order], found[order]
