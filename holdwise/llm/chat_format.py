@@ -32,8 +32,9 @@ def _starts_with(data: np.ndarray, word: bytes) -> np.ndarray:
     """Whether ``word`` stands at each byte."""
     found = np.ones(len(data), bool)
     for k, byte in enumerate(word):
-        found[:len(data) - k] &= data[k:] == byte
-        found[len(data) - k:] = False
+        fits = max(len(data) - k, 0)
+        found[:fits] &= data[k:] == byte
+        found[fits:] = False
     return found
 
 

@@ -56,6 +56,9 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token: one character stands for one
         self.width[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # No cut before a mark that a special token such as <|endoftext|> has inside.
+        special = "".join(x.content for x in self.tokenizer.get_added_tokens_decoder().values()).encode()
+        self.mark = _MARK & ~np.isin(np.arange(256), list(special))
         self.forget()
 
     def forget(self) -> None:
@@ -101,8 +104,7 @@ class PieceEncoder:
         text = np.searchsorted(bounds, starts, "right") - 1
         return ids, np.bincount(text, size, len(bounds) - 1).astype(np.int64)
 
-    @staticmethod
-    def _cuts(data: np.ndarray) -> np.ndarray:
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Whether the tokenizer surely splits before each byte; unsure cases are no cut."""
         cut = np.zeros(len(data) + 1, bool)
         if len(data) > 3:
@@ -111,7 +113,7 @@ class PieceEncoder:
             at = at[alone]
             cut[at] = True
             cut[at[data[at] == 10] + 1] = True
-            cut[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+            cut[1:-1] |= _LETTER[data[:-1]] & self.mark[data[1:]]
         return cut[:-1]
 
 
