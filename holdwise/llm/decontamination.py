@@ -34,6 +34,9 @@ BLOCK_BYTES = 8 << 20
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.IntegerType()),
                                   T.StructField("excerpt", T.StringType())]))
 _SLOT_BITS = 22
+# Regions aligned side by side, and more edits than any passage can have.
+REGIONS = 4096
+FAR = 10 ** 6
 
 
 @dataclass
@@ -127,18 +130,40 @@ def find_regions(data: np.ndarray, bounds: np.ndarray, known: Passages) -> tuple
     return np.searchsorted(bounds, middle, "right") - 1, passage, low
 
 
-def align(data: np.ndarray, start: int, end: int, passage: bytes, low: int, width: int) -> tuple[int, int]:
-    """Fewest edits between the passage and a run of the text on the diagonals ``low`` to ``low + width``, and the run's end."""
-    lanes = np.arange(width + 1)
-    row = np.where((low + lanes >= start) & (low + lanes <= end), 0, 10 ** 6)
-    for i, byte in enumerate(passage):
-        at = low + lanes + i
-        same = np.where((at >= start) & (at < end), data[np.clip(at, 0, len(data) - 1)] == byte, False)
-        best = np.where((at >= start) & (at < end), row + ~same, 10 ** 6)
-        best[:-1] = np.minimum(best[:-1], row[1:] + 1)  # the passage has a byte that the text lacks
-        row = np.minimum.accumulate(best - lanes) + lanes  # the text has a byte that the passage lacks
-    lane = int(row.argmin())
-    return int(row[lane]), min(low + lane + len(passage), end)
+def align(data: np.ndarray, start: np.ndarray, end: np.ndarray, passages: list[bytes], low: np.ndarray,
+          width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each passage and a run of its text on the diagonals ``low`` to ``low + width``, and the run's end.
+
+    All passages are aligned side by side, one byte of each at a time.
+    """
+    sizes = np.array([len(x) for x in passages], np.int64)
+    letters = np.zeros((len(passages), int(sizes.max(initial=0))), np.uint8)
+    letters[np.arange(letters.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(passages), np.uint8)
+    lanes = np.arange(int(width.max(initial=0)) + 1)
+    at, used = low[:, None] + lanes, lanes <= width[:, None]
+    start, end = start[:, None], end[:, None]
+    row = np.where(used & (at >= start) & (at <= end), 0, FAR)
+    for i in range(letters.shape[1]):
+        same = data[np.clip(at, 0, len(data) - 1)] == letters[:, i, None]
+        best = np.where((at >= start) & (at < end), row + ~same, FAR)
+        best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + 1)  # the passage has a byte that the text lacks
+        best = np.minimum.accumulate(best - lanes, axis=1) + lanes  # the text has a byte that the passage lacks
+        row = np.where(i < sizes[:, None], np.where(used, best, FAR), row)
+        at += 1
+    lane = row.argmin(axis=1)
+    return row.min(axis=1), np.minimum(low + lane + sizes, end[:, 0])
+
+
+def _verified(data: np.ndarray, bounds: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, str]]:
+    """Text number, item, edits and excerpt of every region that holds its passage within the allowed edits."""
+    regions = find_regions(data, bounds, known)
+    for first in range(0, len(regions[0]), REGIONS):
+        text, passage, low = (x[first:first + REGIONS] for x in regions)
+        allowed, raw = known.edits[passage], [known.text[k] for k in passage.tolist()]
+        edits, end = align(data, bounds[text], bounds[text + 1], raw, low, 2 * allowed + 1)
+        for k in np.flatnonzero(edits <= allowed).tolist():
+            begin = max(int(end[k]) - len(raw[k]), int(bounds[text[k]]))
+            yield int(text[k]), int(known.item[passage[k]]), int(edits[k]), data[begin:end[k]].tobytes().decode(errors="ignore")
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -169,14 +194,9 @@ def _searcher(known: Passages):
             for rows, texts in document_slices(iter([batch])):
                 data, bounds = normal(texts)
                 leaks: list[dict] = [{} for _ in range(len(texts))]
-                for text, passage, low in zip(*(x.tolist() for x in find_regions(data, bounds, known))):
-                    edits = int(known.edits[passage])
-                    raw = known.text[passage]
-                    found, end = align(data, int(bounds[text]), int(bounds[text + 1]), raw, low, 2 * edits + 1)
-                    item = int(known.item[passage])
-                    if found <= edits and found < leaks[text].get(item, {"edits": edits + 1})["edits"]:
-                        excerpt = data[max(end - len(raw), bounds[text]):end].tobytes().decode(errors="ignore")
-                        leaks[text][item] = {"item_id": item, "edits": found, "excerpt": excerpt}
+                for text, item, edits, excerpt in _verified(data, bounds, known):
+                    if edits < leaks[text].get(item, {"edits": edits + 1})["edits"]:
+                        leaks[text][item] = {"item_id": item, "edits": edits, "excerpt": excerpt}
                 earlier = before.slice(row, len(texts)).to_pylist()
                 row += len(texts)
                 lists = [(old or []) + list(new.values()) for old, new in zip(earlier, leaks)]
