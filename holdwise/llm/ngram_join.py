@@ -3,11 +3,15 @@
 Two sets with a Jaccard similarity of at least t differ in few elements, at
 most (1-t)/(1+t) of their summed sizes.  Sets are put into bands of nearly
 equal size; for each band the largest such difference k is known.  The domain
-of elements is cut into k//2 + 1 parts, so two similar sets differ by at most
-one element in some part; that part is cut again into pieces, of which all but
-one must then be equal.  A signature is the content of a part with one piece
-left out, so similar sets always share a signature and the join is an
-equi-join that misses nothing.
+of elements is cut into k//2 + 1 + spare parts, so two similar sets differ by at
+most one element in more than ``spare`` parts; such a part is cut again into
+pieces, of which all but one must then be equal.  A signature is the content of
+a part with one piece left out, so similar sets always share a signature and the
+join is an equi-join that misses nothing.
+
+Signatures of almost no elements would tie unrelated sets together.  A set leaves
+them out if at most ``spare`` of its parts have any: it then still shares a
+fuller signature with every set like it.
 
 Equal sets are one node from the start.  Groups of sets that share a signature
 are first compared with one hub each; sets that are then still in different
@@ -30,11 +34,10 @@ from holdwise.llm.tables import saved
 from holdwise.llm.text_arrays import lower_ascii, mix, shingles, slices, utf8
 from holdwise.sources.tables import read_table
 
-PIECES = 2
-# Signatures of fewer than LEAST elements say next to nothing and would tie unrelated sets together.  Sets that may
-# differ in MANY elements or more share so many signatures that they are found without these.
+# Signatures of fewer than LEAST elements are left out where that is safe; there is one spare part for each
+# SPARE elements in which sets may differ.
 LEAST = 3
-MANY = 16
+SPARE = 16
 # Words of 64 parity bits kept of each set.
 PARITIES = 4
 _PARITY = [f"parity{k}" for k in range(PARITIES)]
@@ -74,33 +77,43 @@ def bands(percent: int, largest: int) -> np.ndarray:
     return np.array(first, np.int64)
 
 
+def pieces_of_a_part(percent: int) -> int:
+    """So many that a signature, all pieces but one, holds about six elements or more."""
+    return 2 if 100 + percent >= 12 * (100 - percent) else 3
+
+
 def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Set number and signature, sorted by set, of sets given as (set number, element hash)."""
+    pieces = pieces_of_a_part(percent)
     edges = bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     band = np.searchsorted(edges, sizes, "right")
     owners, found = [], []
     for up in (0, 1):  # a set signs for its own band and, with the sets just above it, for the next one
         top = edges[np.minimum(band + up, len(edges) - 1)] - 1
         most = 2 * top * (100 - percent) // (100 + percent)
-        parts = np.where((most > 0) & (sizes > 0), most // 2 + 1, 0)
+        spare = most // SPARE
+        parts = np.where((most > 0) & (sizes > 0), most // 2 + 1 + spare, 0)
         used = parts[text] > 0
         owner, h = text[used], mix(hashes[used])
         part = ((h >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
         base = np.cumsum(parts) - parts
-        cell = (base[owner] + part.astype(np.int64)) * PIECES + (h % np.uint64(PIECES)).astype(np.int64)
-        cells = int(parts.sum()) * PIECES
+        cell = (base[owner] + part.astype(np.int64)) * pieces + (h % np.uint64(pieces)).astype(np.int64)
+        cells = int(parts.sum()) * pieces
         # Sums of both halves stay exact in floating point; together they are a sum modulo 2**64.
         h = mix(h)
         low = np.bincount(cell, (h & np.uint64(0xFFFFFFFF)).astype(np.float64), cells).astype(np.uint64)
         high = np.bincount(cell, (h >> np.uint64(32)).astype(np.float64), cells).astype(np.uint64)
-        piece = (low + (high << np.uint64(32))).reshape(-1, PIECES)
-        count = np.bincount(cell, minlength=cells).reshape(-1, PIECES)
+        piece = (low + (high << np.uint64(32))).reshape(-1, pieces)
+        count = np.bincount(cell, minlength=cells).reshape(-1, pieces)
+        held = count.sum(1)
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = ((band + up)[owner] << 32) + np.arange(len(owner)) - base[owner]
-        for left_out in range(PIECES):
+        thin = np.bincount(owner, held - count.max(1, initial=0) < LEAST, len(sizes))
+        all_needed = (thin > spare)[owner]
+        for left_out in range(pieces):
             rest = piece.sum(1, dtype=np.uint64) - piece[:, left_out]
-            telling = (count.sum(1) - count[:, left_out] >= LEAST) | (most[owner] < MANY)
-            signature = mix(rest + mix(label.astype(np.uint64) * np.uint64(PIECES) + np.uint64(left_out)))
+            telling = (held - count[:, left_out] >= LEAST) | all_needed
+            signature = mix(rest + mix(label.astype(np.uint64) * np.uint64(pieces) + np.uint64(left_out)))
             found.append(signature[telling])
             owners.append(owner[telling])
     owner, found = np.concatenate(owners), np.concatenate(found)

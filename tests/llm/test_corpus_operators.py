@@ -45,6 +45,20 @@ def test_join_links_what_brute_force_links(docs, none):
     assert ngram_join.similar_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [70, 80, 90])
+def test_sets_at_the_threshold_share_a_signature(percent):
+    random_ = np.random.RandomState(percent)
+    for _ in range(1500):
+        union = random_.randint(2, 400)
+        apart = union * (100 - percent) // 100
+        left = random_.randint(0, apart + 1)
+        values = random_.randint(0, 2 ** 62, union).astype(np.uint64)
+        a, b = values[left:], np.concatenate([values[:left], values[apart:]])
+        sizes = np.array([len(a), len(b)])
+        owner, found = ngram_join.signatures(np.repeat([0, 1], sizes), np.concatenate([a, b]), sizes, percent)
+        assert apart == 0 or set(found[owner == 0].tolist()) & set(found[owner == 1].tolist())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200), (None, 5)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())
