@@ -27,7 +27,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    classes = ngram_join.similar_documents(docs)
+    classes = ngram_join.similar_documents(docs, complete=False)
     kept = classes.where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -9,9 +9,9 @@ pieces, of which all but one must then be equal.  A signature is the content of
 a part with one piece left out, so similar sets always share a signature and the
 join is an equi-join that misses nothing.
 
-Signatures of almost no elements would tie unrelated sets together.  A set leaves
-them out if at most ``spare`` of its parts have any: it then still shares a
-fuller signature with every set like it.
+Thin signatures, of almost no elements, tie unrelated sets together.  A set leaves
+them out if at most ``spare`` of its parts have any: it then still shares a fuller
+signature with every set like it.
 
 Equal sets are one node from the start.  Groups of sets that share a signature
 are first compared with one hub each; sets that are then still in different
@@ -34,16 +34,17 @@ from holdwise.llm.tables import saved
 from holdwise.llm.text_arrays import lower_ascii, mix, shingles, slices, utf8
 from holdwise.sources.tables import read_table
 
-# Signatures of fewer than LEAST elements are left out where that is safe; there is one spare part for each
-# SPARE elements in which sets may differ.
+PIECES = 2
+# Signatures of fewer than LEAST elements are thin.
 LEAST = 3
+# There is one spare part for each SPARE elements in which sets may differ.
 SPARE = 16
 # Words of 64 parity bits kept of each set.
 PARITIES = 4
 _PARITY = [f"parity{k}" for k in range(PARITIES)]
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, complete: bool = True) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Documents are linked when ``100 * intersection >= percent * union`` of their
@@ -52,12 +53,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     text with fewer words is one shingle; a null text or one without words has
     no shingle and is linked with nothing.  Columns besides doc_id and text are
     ignored; an empty table gives an empty result.
+
+    With ``complete`` no link is missed.  Below 90 percent most sets then need
+    their thin signatures, which is slow where many texts share passages.
+    Without it, sets that may differ in ``SPARE`` elements or more never use
+    them, and a pair close to ``percent`` can, rarely, be missed.
     """
     docs = docs.select("doc_id", "text")
     described = saved(docs.mapInArrow(lambda batches: _describe(batches, width),
                                       f"doc_id long, n_shingles long, set_id long, {', '.join(f'{c} long' for c in _PARITY)}"),
                       "shingle-sets")
-    links = _links(docs, described, width, percent)
+    links = _links(docs, described, width, percent, complete)
     components = connected_components(links, "a", "b")
     sets = (described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
             .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -77,14 +83,9 @@ def bands(percent: int, largest: int) -> np.ndarray:
     return np.array(first, np.int64)
 
 
-def pieces_of_a_part(percent: int) -> int:
-    """So many that a signature, all pieces but one, holds about six elements or more."""
-    return 2 if 100 + percent >= 12 * (100 - percent) else 3
-
-
-def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int,
+               complete: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Set number and signature, sorted by set, of sets given as (set number, element hash)."""
-    pieces = pieces_of_a_part(percent)
     edges = bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     band = np.searchsorted(edges, sizes, "right")
     owners, found = [], []
@@ -97,23 +98,23 @@ def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
         owner, h = text[used], mix(hashes[used])
         part = ((h >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
         base = np.cumsum(parts) - parts
-        cell = (base[owner] + part.astype(np.int64)) * pieces + (h % np.uint64(pieces)).astype(np.int64)
-        cells = int(parts.sum()) * pieces
+        cell = (base[owner] + part.astype(np.int64)) * PIECES + (h % np.uint64(PIECES)).astype(np.int64)
+        cells = int(parts.sum()) * PIECES
         # Sums of both halves stay exact in floating point; together they are a sum modulo 2**64.
         h = mix(h)
         low = np.bincount(cell, (h & np.uint64(0xFFFFFFFF)).astype(np.float64), cells).astype(np.uint64)
         high = np.bincount(cell, (h >> np.uint64(32)).astype(np.float64), cells).astype(np.uint64)
-        piece = (low + (high << np.uint64(32))).reshape(-1, pieces)
-        count = np.bincount(cell, minlength=cells).reshape(-1, pieces)
+        piece = (low + (high << np.uint64(32))).reshape(-1, PIECES)
+        count = np.bincount(cell, minlength=cells).reshape(-1, PIECES)
         held = count.sum(1)
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = ((band + up)[owner] << 32) + np.arange(len(owner)) - base[owner]
         thin = np.bincount(owner, held - count.max(1, initial=0) < LEAST, len(sizes))
-        all_needed = (thin > spare)[owner]
-        for left_out in range(pieces):
+        all_needed = ((thin > spare) & (complete | (spare == 0)))[owner]
+        for left_out in range(PIECES):
             rest = piece.sum(1, dtype=np.uint64) - piece[:, left_out]
             telling = (held - count[:, left_out] >= LEAST) | all_needed
-            signature = mix(rest + mix(label.astype(np.uint64) * np.uint64(pieces) + np.uint64(left_out)))
+            signature = mix(rest + mix(label.astype(np.uint64) * np.uint64(PIECES) + np.uint64(left_out)))
             found.append(signature[telling])
             owners.append(owner[telling])
     owner, found = np.concatenate(owners), np.concatenate(found)
@@ -149,7 +150,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                                *[pa.array(x.view(np.int64)) for x in parity]], ["doc_id", "n_shingles", "set_id", *_PARITY])
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, complete: bool) -> Iterator[pa.RecordBatch]:
     """Every signature of every set, once for the copies that one task reads."""
     seen: set[int] = set()
     for batch in slices(batches, "text"):
@@ -161,7 +162,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
         for k, number in enumerate(set_id.tolist()):
             new[k] = number not in seen
             seen.add(number)
-        owner, signature = signatures(text[new[text]], hashes[new[text]], np.where(new, sizes, 0), percent)
+        owner, signature = signatures(text[new[text]], hashes[new[text]], np.where(new, sizes, 0), percent, complete)
         yield pa.record_batch([pa.array(signature.view(np.int64)), pa.array(set_id[owner])], ["signature", "set_id"])
 
 
@@ -172,24 +173,28 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column("set_id"), _lists(text, hashes, batch.num_rows)], ["set_id", "shingles"])
 
 
-def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, complete: bool) -> DataFrame:
     """Verified links (a, b) between different sets, enough to connect all that are connected."""
-    signed = docs.select("text").mapInArrow(lambda batches: _sign(batches, width, percent), "signature long, set_id long")
+    signed = docs.select("text").mapInArrow(lambda batches: _sign(batches, width, percent, complete),
+                                             "signature long, set_id long")
     same = Window.partitionBy("signature")
-    groups = saved(signed.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
-                   .where("low <> high").select("signature", "set_id").distinct(), "signature-groups")
+    shared = (signed.repartition("signature").distinct()
+              .select("set_id", F.count(F.lit(1)).over(same).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(same).alias("members"))
+              .where("n > 1"))
+    # Copies of a text share many signatures; those with the same members are one group that counts ``times``.
+    groups = saved(shared.groupBy(F.xxhash64("members", "n").alias("signature"), "set_id").agg(F.count(F.lit(1)).alias("times")),
+                   "signature-groups")
     sketches = saved(described.join(groups.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
                           *[F.first(c).alias(c) for c in _PARITY]), "set-sketches")
-    groups = groups.join(sketches.drop("doc_id"), "set_id")
 
-    by_hub = saved(_hub_pairs(groups, percent), "hub-pairs")
+    by_hub = saved(_hub_pairs(groups, sketches, percent), "hub-pairs")
     linked = _alike(by_hub, docs, sketches, width, percent)
     components = connected_components(linked, "a", "b").withColumnRenamed("node", "set_id")
-    placed = groups.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = groups.drop("times").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("signature"))
-    left = placed.join(apart, "signature")
+    left = saved(placed.join(apart, "signature").join(sketches.drop("doc_id"), "set_id"), "groups-apart")
     right = left.select("signature", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "signature"])
     pairs = (left.join(right, "signature")
              .where((F.col("component") < F.col("other_component")) & _may_be_alike("", "other_", percent))
@@ -198,19 +203,22 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> D
     return linked.union(_alike(rest, docs, sketches, width, percent))
 
 
-def _hub_pairs(groups: DataFrame, percent: int) -> DataFrame:
+def _hub_pairs(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each set with the hub of every signature it shares: the set that shares most with others.
 
     In a family of edited copies that is the text they were made from, or a
     copy close to it, so one comparison each ties most of the family together.
     """
     sharing = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
-    ties = groups.join(sharing, "signature").groupBy("set_id").agg(F.sum("n").alias("ties"))
-    sketch = ["set_id", "size", *_PARITY]
-    hubs = (groups.join(ties, "set_id").groupBy("signature").agg(F.max(F.struct("ties", *sketch)).alias("hub"))
-            .select("signature", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in sketch]))
-    return (groups.join(hubs, "signature").where((F.col("set_id") != F.col("hub_set_id")) & _may_be_alike("", "hub_", percent))
-            .select(F.least("set_id", "hub_set_id").alias("a"), F.greatest("set_id", "hub_set_id").alias("b")).distinct())
+    ties = groups.join(sharing, "signature").groupBy("set_id").agg(F.sum(F.col("n") * F.col("times")).alias("ties"))
+    hubs = (groups.join(ties, "set_id").groupBy("signature").agg(F.max(F.struct("ties", "set_id")).alias("hub"))
+            .select("signature", F.col("hub.set_id").alias("hub_id")))
+    pairs = (groups.join(hubs, "signature").where("set_id <> hub_id")
+             .select(F.least("set_id", "hub_id").alias("a"), F.greatest("set_id", "hub_id").alias("b")).distinct())
+    for end in ("a", "b"):
+        side = sketches.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("size", *_PARITY)])
+        pairs = pairs.join(side, end)
+    return pairs.where(_may_be_alike("a_", "b_", percent)).select("a", "b")
 
 
 def _may_be_alike(left: str, right: str, percent: int) -> Column:
