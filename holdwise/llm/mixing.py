@@ -28,14 +28,13 @@ ROUNDS = 30
 TOLERANCE = 1e-3
 
 
-# White space, and the seams between words and punctuation.
-_BREAKS = r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])|(?<=[^\p{L}\p{N}\s])(?=[\p{L}\p{N}])"
+_WORDS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
 
 def _stems(docs: DataFrame, *keep: str) -> DataFrame:
     """One row for each word or run of punctuation of each text, at least one for each document."""
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), _BREAKS)
-    return docs.select(*keep, F.explode(words).alias("word")).select(*keep, F.nullif(F.left("word", F.lit(STEM_CHARS)), F.lit("")).alias("stem"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), 0)
+    return docs.select(*keep, F.explode_outer(words).alias("word")).select(*keep, F.left("word", F.lit(STEM_CHARS)).alias("stem"))
 
 
 def train(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
