@@ -136,6 +136,30 @@ def parse_feed_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select("payload_id", "feed_url", "fetched_at", "xml").mapInPandas(_feed_batches, PARSED_SCHEMA)
 
 
+def payload_fault(xml: str | None) -> str | None:
+    """Why a payload cannot be parsed; None for a well-formed document."""
+    if xml is None:
+        return "no payload"
+    try:
+        ET.fromstring(lenient_xml(xml))
+    except (ET.ParseError, ValueError) as fault:
+        return str(fault) or type(fault).__name__
+    return None
+
+
+def rejected_payloads(payloads: DataFrame) -> DataFrame:
+    """(origin, payload_id, feed_url, fetched_at, reason) of the payloads that cannot be parsed."""
+
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in it:
+            reasons = [payload_fault(None if pd.isna(xml) else xml) for xml in batch["xml"]]
+            faulty = [reason is not None for reason in reasons]
+            yield batch.drop(columns="xml").assign(reason=reasons)[faulty]
+
+    rows = payloads.select("origin", "payload_id", "feed_url", "fetched_at", "xml")
+    return rows.mapInPandas(batches, T.StructType([*rows.drop("xml").schema.fields, T.StructField("reason", T.StringType())]))
+
+
 def feed_positions(feed_sources: DataFrame) -> DataFrame:
     """0-based position of each feed in the registry ordered by label.
 

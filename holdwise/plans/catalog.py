@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     # news
     "company_news_digest": news.company_news_digest,
     "ingest_feed_payloads": news.ingest_feed_payloads,
+    "feed_payload_rejects": news.feed_payload_rejects,
     "scan_companies": news.scan_companies,
     "expand_aliases": news.expand_aliases,
     "lookup_company": news.lookup_company,

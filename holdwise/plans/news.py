@@ -104,6 +104,14 @@ def news_mentions_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.news_mentions_monthly(items(spark, data_dir), keywords(spark, data_dir), change)
 
 
+def feed_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched payloads that cannot be parsed, with the parser's reason, to monitor broken feeds."""
+    columns = ["payload_id", "feed_url", "fetched_at", "xml"]
+    fetched, polled = (read_table(spark, data_dir, name).select(F.lit(name).alias("origin"), *columns)
+                       for name in ("feed_payloads", "feed_polls"))
+    return feeds.rejected_payloads(fetched.union(polled))
+
+
 def ingest_feed_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse feed payloads, write the items and the rejected payload ids, return the items."""
     payloads = read_table(spark, data_dir, "feed_payloads")

@@ -58,3 +58,12 @@ def test_fields_of_other_namespaces_are_no_plain_fields():
     xml = ("<rss xmlns:media='m' xmlns:atom='http://www.w3.org/2005/Atom' xmlns:itunes='i'><channel><title>F</title>"
            f"{item}</channel></rss>")
     assert feeds.parse_feed(xml, None) == (True, [("T", "https://a/1", "D", "", "F")])
+
+
+def test_rejected_payloads_keep_their_columns_and_give_a_reason(spark):
+    texts = [RSS, ATOM, "<rss/>", None, "", "<rss><item>", "<a>&copy;</a>", "<a>x & y&nbsp;</a>"]
+    rows = [("polls", k, "https://feed", None, xml) for k, xml in enumerate(texts)]
+    payloads = spark.createDataFrame(rows, "origin string, payload_id long, feed_url string, fetched_at timestamp, xml string")
+    out = feeds.rejected_payloads(payloads).collect()
+    assert sorted(r["payload_id"] for r in out) == [3, 4, 5, 6]
+    assert all(r["reason"] and r["origin"] == "polls" and r["fetched_at"] is None for r in out)
