@@ -1,27 +1,34 @@
 """Sampling rates that give a corpus chosen shares of domains which only a classifier can tell.
 
-A naive Bayes classifier, learned from a labelled table, says how likely each
-document belongs to each domain.  Rates for single documents are then fitted so
-that the expected tokens of every domain match their targets: least squares by
-projected gradient, where each step is one aggregation over the documents and
-rates below zero are set to zero.
+A logistic regression, learned from a labelled table, says how likely each
+document belongs to each domain.  It weighs which stems a document has, so that
+lacking the stems of one domain speaks for the others, and it is calibrated:
+over the labelled documents the probabilities add up to the true counts.  Rates
+for single documents are then fitted so that the expected tokens of every
+domain match their targets: least squares by projected gradient, where each
+step is one aggregation over the documents and rates below zero are set to zero.
 """
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm.tables import saved
 from holdwise.sources.tables import read_table
 
-# Labelled documents to learn from, stems kept as features, and leading characters that make a stem.
+# Labelled documents to learn from, traits kept as features, and leading characters that make a stem.
 TRAINING_DOCUMENTS = 8000
-STEMS = 300
+TRAITS = 300
 STEM_CHARS = 5
-# A feature's counts must be this far from chance (chi square), and its log likelihoods differ by this much between domains.
-TELLING = 150
-RATIO = 4.0
+# A trait's counts must be this far from chance (chi square): with three domains 1 of 20,000 traits is so by accident.
+TELLING = 20
+# Weight of the penalty on large coefficients, and most steps of their fit.
+RIDGE = 1.0
+FIT_STEPS = 1000
 # Steps of the descent; below 2 their length keeps it stable.
 STEP = 1.6
 ROUNDS = 30
@@ -31,43 +38,74 @@ TOLERANCE = 1e-3
 _WORDS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
 
-def _stems(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row for each word or run of punctuation of each text, at least one for each document."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), 0)
-    return docs.select(*keep, F.explode_outer(words).alias("word")).select(*keep, F.left("word", F.lit(STEM_CHARS)).alias("stem"))
+def _traits(docs: DataFrame, *keep: str) -> DataFrame:
+    """The number of words and runs of punctuation of each text, and its traits: their stems and how often it repeats them."""
+    words = F.coalesce(F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0)), F.array().cast("array<string>"))
+    counted = (docs.select(*keep, words.alias("words"))
+               .select(*keep, F.size("words").alias("tokens"), F.array_distinct("words").alias("words")))
+    uses = F.floor(2 * F.log2(F.greatest("tokens", F.lit(1)) / F.greatest(F.size("words"), F.lit(1))))
+    # No stem has a space.
+    return counted.select(*keep, "tokens", F.concat(F.transform("words", lambda word: F.substring(word, 1, STEM_CHARS)),
+                                                    F.array(F.concat(F.lit("repeats "), uses.cast("string")))).alias("traits"))
+
+
+def _among(names: list[str]) -> Column:
+    """Those of the traits that are in ``names``, each once."""
+    return F.array_intersect("traits", F.array(*map(F.lit, names)).cast("array<string>"))
 
 
-def train(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
-    """(stem, weights) with a log likelihood ratio for each of ``domains``, and the domains' log priors.
+def train(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[dict[str, list[float]], list[float]]:
+    """Log odds that each telling trait adds to each of ``domains``, and their log odds without any.
 
     Learns from at most ``TRAINING_DOCUMENTS`` rows of ``labelled`` (doc_id,
     domain), chosen by a hash of doc_id; rows of other domains are left out.
     """
     chosen = (labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    n = [F.count(F.when(F.col("domain") == name, 1)) for name in domains]
-    documents = sample.agg(*[x.alias(f"n{k}") for k, x in enumerate(n)]).first()
-    counts = saved(_stems(sample, "domain").where("stem is not null").groupBy("stem")
-                   .agg(F.array(*n).alias("n"), F.count(F.lit(1)).alias("all")).where(F.col("all") >= 5), "stem-counts")
-    totals = counts.agg(*[F.sum(F.col("n")[k]) for k in range(len(domains))]).first()
-    totals = [x or 0 for x in totals]
-    share = [(t + 1) / (sum(totals) + len(domains)) for t in totals]
-    expected = [F.col("all") * s for s in share]
-    telling = sum((F.pow(F.col("n")[k] - e, 2) / (e + 1) for k, e in enumerate(expected)), F.lit(0.0))
-    weights = F.array(*[F.log((F.col("n")[k] + 10 * s) / (F.col("all") * s + 10 * s)) for k, s in enumerate(share)])
-    top = (counts.where((telling > TELLING) & (F.array_max(weights) - F.array_min(weights) > RATIO)).orderBy(telling.desc(), "stem").limit(STEMS)
-           .select("stem", weights.alias("weights")))
-    priors = [float(x) + 1 for x in documents]
-    return top, [p / sum(priors) for p in priors]
-
-
-def posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) -> DataFrame:
+    sample = saved(_traits(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "domain"), "labelled-traits")
+    n = [F.count(F.when(F.col("domain") == name, 1)).alias(f"n{k}") for k, name in enumerate(domains)]
+    documents = sample.agg(*n).first()
+    total = sum(documents)
+    counts = (sample.select("domain", F.explode(F.array_distinct("traits")).alias("trait")).groupBy("trait")
+              .agg(*n, F.count(F.lit(1)).alias("all")).where((F.col("all") >= 5) & (F.col("all") < total)))
+    telling = sum((F.pow(F.col(f"n{k}") - F.col("all") * (d / total), 2) / (d / total) for k, d in enumerate(documents) if d), F.lit(0.0))
+    telling = telling / (F.col("all") * (1 - F.col("all") / F.lit(float(max(total, 1)))))
+    names = [r["trait"] for r in counts.where(telling > TELLING).orderBy(telling.desc(), "trait").limit(TRAITS).select("trait").collect()]
+    rows = sample.select("domain", _among(names).alias("traits")).collect()
+    # The first rows are one document without traits for each domain, so that none is impossible.
+    has = np.zeros((len(domains) + len(rows), 1 + len(names)))
+    has[:, 0] = 1
+    place = {name: k for k, name in enumerate(names, 1)}
+    for k, row in enumerate(rows, len(domains)):
+        has[k, [place[x] for x in row["traits"]]] = 1
+    weights = _regression(has, np.array([*range(len(domains)), *(domains.index(row["domain"]) for row in rows)]), len(domains))
+    return dict(zip(names, weights[1:].tolist())), weights[0].tolist()
+
+
+def _regression(has: np.ndarray, domain: np.ndarray, domains: int) -> np.ndarray:
+    """Coefficients of a multinomial logistic regression; a fixed bound on the curvature makes every step an improvement."""
+    true = np.eye(domains)[domain]
+    weights = np.zeros((has.shape[1], domains))
+    inverse = np.linalg.inv(has.T @ has / 2 + RIDGE * np.eye(has.shape[1]))
+    for _ in range(FIT_STEPS):
+        odds = has @ weights
+        p = np.exp(odds - odds.max(axis=1, keepdims=True))
+        step = inverse @ (has.T @ (true - p / p.sum(axis=1, keepdims=True)) - RIDGE * weights)
+        weights += step
+        if np.abs(step).max() < 1e-3:
+            break
+    return weights
+
+
+def posteriors(docs: DataFrame, weights: dict[str, list[float]], start: list[float]) -> DataFrame:
     """doc_id, tokens and p, an array with the probability of each domain, for every document."""
-    evidence = (_stems(docs, "doc_id").join(F.broadcast(model), "stem", "left").groupBy("doc_id")
-                .agg(F.count("stem").alias("tokens"),
-                     *[F.coalesce(F.sum(F.col("weights")[k]), F.lit(0.0)).alias(f"w{k}") for k in range(len(priors))]))
-    log_odds = [F.col(f"w{k}") + F.log(F.lit(p)) for k, p in enumerate(priors)]
+    rows = json.dumps([{"trait": name, "weights": w} for name, w in weights.items()])
+    model = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<trait:string,weights:array<double>>>")))
+    evidence = (_traits(docs, "doc_id").select("doc_id", "tokens", F.explode_outer(_among(list(weights))).alias("trait"))
+                .join(F.broadcast(model), "trait", "left").groupBy("doc_id")
+                .agg(F.max("tokens").alias("tokens"),
+                     *[F.coalesce(F.sum(F.col("weights")[k]), F.lit(0.0)).alias(f"w{k}") for k in range(len(start))]))
+    log_odds = [F.col(f"w{k}") + x for k, x in enumerate(start)]
     best = F.greatest(*log_odds) if len(log_odds) > 1 else log_odds[0]
     shares = evidence.select("doc_id", "tokens", F.array(*[F.exp(x - best) for x in log_odds]).alias("odds"))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
@@ -100,11 +138,10 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Data
     it is.  ``domains`` maps each domain to its probability.  ``copies`` is the
     rate rounded up or down by a hash of doc_id, so that it is right on average.
     Null and empty texts have no tokens and their domains' rates; a domain
-    without labelled rows takes its share from the prior alone.
+    without labelled rows is taken to be rare.
     """
     names = sorted(weights)
-    model, priors = train(docs, labelled, names)
-    scored = saved(posteriors(docs, model, priors), "domain-shares")
+    scored = saved(posteriors(docs, *train(docs, labelled, names)), "domain-shares")
     tokens = float(scored.agg(F.sum("tokens")).first()[0] or 0)
     rate = fit_rates(scored, [weights[name] / sum(weights.values()) * tokens for name in names])
     chance = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) / (1 << 20)

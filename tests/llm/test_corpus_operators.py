@@ -160,6 +160,22 @@ def test_rates_reach_the_targets(spark, none):
     assert mixing.mix(none, none.select("doc_id", F.lit("a").alias("domain")), {"a": 1, "b": 2}).count() == 0
 
 
+def test_mixture_has_the_true_shares_and_keeps_good_documents(spark):
+    """Plain documents are good: only what they lack tells them from those with made-up junk and insults."""
+    marks = {"good": [], "poor": ["%%%", "$$$", "###"], "toxic": ["zugro", "vexli", "quorp"]}
+    rows = []
+    for k in range(2000):
+        domain = "toxic" if k % 10 == 0 else "poor" if k % 10 < 3 else "good"
+        rows.append((k, f"{prose(k, 80)} {' '.join(random.Random(k).sample(marks[domain], 2) if marks[domain] else [])}", domain))
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = mixing.mix(table.select("doc_id", "text"), table.where("doc_id < 1000").select("doc_id", "domain"), mixing.WEIGHTS)
+    tokens = dict.fromkeys(marks, 0.0)
+    for r in mixed.join(table, "doc_id").collect():
+        tokens[r["domain"]] += r["rate"] * r["tokens"]
+        assert r["domain"] != "good" or r["rate"] >= 1
+    assert all(abs(tokens[name] / sum(tokens.values()) - share) < 0.03 for name, share in mixing.WEIGHTS.items())
+
+
 def test_verdicts_reach_aliases(spark):
     pages = [(1, "http://A.good.com/x"), (2, "https://other.org/y#z"), (3, "http://bad.net/q"), (4, "http://mirror.org/q"), (5, None), (6, "x")]
     links = [("http://other.org/y", "https://a.good.com/x"), ("http://other.org/y", "http://bad.net/q?"), ("http://mirror.org/q", "http://bad.net/z"), (None, "x://y")]
