@@ -1,6 +1,8 @@
 """Documents that contain passages of a benchmark, found by shared character q-grams.
 
-Benchmark items are cut into overlapping passages.  An occurrence of a passage
+Benchmark items are cut into overlapping passages: long ones, which leave more
+room for edits that lie close together, and short ones at small steps, so that a
+quote of part of an item holds one of them whole.  An occurrence of a passage
 of m characters with at most k edits shares at least m - q + 1 - q*k of its
 q-grams with the passage, and they lie within k + 1 neighbouring diagonals
 (place in the text minus place in the passage).  Shared q-grams are counted in
@@ -27,10 +29,11 @@ from holdwise.llm.text_arrays import SPACES, document_slices, utf8
 from holdwise.sources.tables import read_table
 
 Q = 8
-PASSAGE = 120
+# Bytes of a passage and from one passage to the next; a quote of 71 bytes holds a short passage whole.
+PASSAGES = ((120, 60), (60, 12))
 EDITS_PERCENT = 8
-# Benchmark text searched for in one pass over the documents.
-BLOCK_BYTES = 8 << 20
+# Benchmark text searched for in one pass over the documents; its index has about seven entries a byte.
+BLOCK_BYTES = 2 << 20
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.IntegerType()),
                                   T.StructField("excerpt", T.StringType())]))
 _SLOT_BITS = 22
@@ -75,16 +78,17 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
 
-def index_passages(items: pa.Table, length: int = PASSAGE, edits_percent: int = EDITS_PERCENT) -> Passages:
+def index_passages(items: pa.Table, passages: tuple[tuple[int, int], ...] = PASSAGES, edits_percent: int = EDITS_PERCENT) -> Passages:
     """Index of ``items`` (item_id, text); items shorter than q bytes can't be searched for and are left out."""
     data, bounds = normal(items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string()))
     item, text = [], []
     for number, (a, b) in zip(items["item_id"].to_pylist(), zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         raw = data[a:b].tobytes().strip()
-        last = max(len(raw) - length, 0)
-        for start in sorted({*range(0, last, length // 2), last}) if len(raw) >= Q else ():
+        cuts = {(start, min(start + length, len(raw))) for length, stride in passages
+                for last in [max(len(raw) - length, 0)] for start in (*range(0, last, stride), last)}
+        for start, end in sorted(cuts) if len(raw) >= Q else ():
             item.append(number)
-            text.append(raw[start:start + length])
+            text.append(raw[start:end])
     sizes = np.array([len(x) for x in text], np.int64)
     # Never more edits than leave one q-gram whole.
     edits = np.minimum(sizes * edits_percent // 100, (sizes - Q) // Q)
@@ -154,8 +158,8 @@ def align(data: np.ndarray, start: np.ndarray, end: np.ndarray, passages: list[b
     return row.min(axis=1), np.minimum(low + lane + sizes, end[:, 0])
 
 
-def _verified(data: np.ndarray, bounds: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, str]]:
-    """Text number, item, edits and excerpt of every region that holds its passage within the allowed edits."""
+def _verified(data: np.ndarray, bounds: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, int, str]]:
+    """Text number, item, passage length, edits and excerpt of every region that holds its passage within the allowed edits."""
     regions = find_regions(data, bounds, known)
     for first in range(0, len(regions[0]), REGIONS):
         text, passage, low = (x[first:first + REGIONS] for x in regions)
@@ -163,14 +167,15 @@ def _verified(data: np.ndarray, bounds: np.ndarray, known: Passages) -> Iterator
         edits, end = align(data, bounds[text], bounds[text + 1], raw, low, 2 * allowed + 1)
         for k in np.flatnonzero(edits <= allowed).tolist():
             begin = max(int(end[k]) - len(raw[k]), int(bounds[text[k]]))
-            yield int(text[k]), int(known.item[passage[k]]), int(edits[k]), data[begin:end[k]].tobytes().decode(errors="ignore")
+            yield int(text[k]), int(known.item[passage[k]]), len(raw[k]), int(edits[k]), data[begin:end[k]].tobytes().decode(errors="ignore")
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(document, leaks): each row of ``docs`` as a struct, and the passages of ``benchmark`` (item_id, text) in its text.
 
     ``leaks`` has one entry for each benchmark item found, with the edits of
-    its best passage and that part of the normalised text; it is empty for
+    its best passage, the longest found and of those the one with the fewest
+    edits, and that part of the normalised text; it is empty for
     clean, null and empty texts, and if the benchmark is empty.  The benchmark
     is searched for in blocks of bounded size, each in a pass over all rows.
     """
@@ -194,8 +199,10 @@ def _searcher(known: Passages):
             for rows, texts in document_slices(iter([batch])):
                 data, bounds = normal(texts)
                 leaks: list[dict] = [{} for _ in range(len(texts))]
-                for text, item, edits, excerpt in _verified(data, bounds, known):
-                    if edits < leaks[text].get(item, {"edits": edits + 1})["edits"]:
+                best: dict[tuple[int, int], tuple[int, int]] = {}
+                for text, item, length, edits, excerpt in _verified(data, bounds, known):
+                    if (text, item) not in best or (-length, edits) < best[text, item]:
+                        best[text, item] = -length, edits
                         leaks[text][item] = {"item_id": item, "edits": edits, "excerpt": excerpt}
                 earlier = before.slice(row, len(texts)).to_pylist()
                 row += len(texts)

@@ -85,6 +85,14 @@ def test_benchmark_passages_are_found_with_edits(spark, none):
     assert decontamination.flag_leaks(none, bench).count() == 0
 
 
+def test_quotes_of_part_of_a_long_benchmark_item_are_found(spark):
+    item = prose(78, 90)
+    rows = [(k, f"{prose(k, 30)} {item[k:k + 80]} {prose(k + 1, 30)}") for k in range(0, len(item) - 80, 17)]
+    flagged = decontamination.flag_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert len(rows) > 10 and all([x["item_id"] for x in r["leaks"]] == [9] for r in flagged.collect())
+
+
 def test_conversations_read_back_exactly(spark):
     texts = ["\\### user: </turn> ok", "### ### </turn", "\\", "", None, "é\n# x"]
     rows = [(1, k, ["user", "assistant", "a:b\\"][k % 3], t, 0) for k, t in enumerate(texts)] + [(2, 0, None, "x", 0)] * 2
