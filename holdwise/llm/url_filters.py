@@ -48,18 +48,37 @@ def matching_rule(host: str, path: str, rules: list[tuple[str, str, str]], value
     return F.coalesce(*[F.when(fit, F.lit(name + start)) for fit, (name, start, _) in zip(fits, ordered)], F.lit(None).cast("string"))
 
 
+def resolved(target: str, url: str) -> Column:
+    """The address that ``target`` stands for on the page at ``url``; one with a scheme stands as it is.
+
+    On a page whose own address has no host, a relative target stays without one.
+    """
+    path, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "(?s)[?#].*", 0)
+    folder = F.regexp_extract(url_path(url), "(?s)^.*/", 0)
+    full = (F.when(F.startswith(path, F.lit("/")), path).when(path == "", url_path(url))
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path)))
+    # A dot segment at the end names a folder.
+    parts = F.split(F.regexp_replace(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "^/", ""), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return (F.when(F.rlike(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), F.col(target))
+            .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+            .when(url_host(url) == "", F.col(target))
+            .when(F.startswith(target, F.lit("#")), F.col(url))
+            .otherwise(F.concat(F.lit("http://"), url_host(url), F.lit("/"), F.array_join(kept, "/"), rest)))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """(from_url, to_url) of every canonical link and immediate refresh in ``pages`` (url, html).
 
-    A target that begins with a slash lies on the page's own host.
+    Relative targets are resolved against the page's own URL.
     """
     found = pages.select("url", F.explode(F.array(*[
         F.when(F.contains(F.lower("html"), F.lit(word)), F.regexp_extract("html", pattern, 1))
         for word, pattern in (("canonical", _CANONICAL), ("http-equiv", _REFRESH))])).alias("target"))
-    local = F.startswith("target", F.lit("/")) & ~F.startswith("target", F.lit("//"))
     return (found.where("target <> '' and url is not null")
-            .select(F.col("url").alias("from_url"),
-                    F.when(local, F.concat(F.lit("http://"), url_host("url"), F.col("target"))).otherwise(F.col("target")).alias("to_url")))
+            .select(F.col("url").alias("from_url"), resolved("target", "url").alias("to_url")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]], default: str = "allow") -> DataFrame:
@@ -68,16 +87,15 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, s
     ``links`` (from_url, to_url) are redirects and canonical links.  ``rule``
     is the rule that fits the URL itself.  A URL that none fits takes the
     verdict of its aliases: allow if a rule allows one of them, else block if a
-    rule blocks one, else ``default``.  A null URL has no alias; links with a
-    null end are left out.
+    rule blocks one, else ``default``.  A null URL has no alias; links with an
+    end that is null or has no ``://`` are left out.
     """
     kinds = {host + path: verdict for host, path, verdict in rules}
     verdict = lambda rule: reduce(lambda out, kind: F.when(F.col(rule) == kind[0], kind[1]).otherwise(out), kinds.items(), F.lit(None))
     judged = (pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"),
                            F.when(F.col("url").contains("://"), resource("url")).alias("resource"))
               .withColumn("rule", matching_rule("host", "path", rules)))
-    edges = links.where("from_url is not null and to_url is not null").select(
-        resource("from_url").alias("a"), resource("to_url").alias("b"))
+    edges = links.select(resource("from_url").alias("a"), resource("to_url").alias("b")).where("a <> '' and b <> ''")
     known = saved(connected_components(edges, "a", "b"), "url-aliases")
     parts = known.select("component", F.regexp_extract("node", "^[^/?#]*", 0).alias("host"),
                          F.regexp_extract("node", r"(?s)^[^/?#]*([^?]*)", 1).alias("path"))

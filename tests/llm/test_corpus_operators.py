@@ -192,3 +192,22 @@ def test_verdicts_reach_aliases(spark):
         spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(links, "from_url string, to_url string"), rules).collect()}
     assert out == {1: ("a.good.com", "com/", "allow"), 2: ("other.org", None, "allow"), 3: ("bad.net", "bad.net/", "block"),
                    4: ("mirror.org", None, "block"), 5: ("", None, "allow"), 6: ("", None, "allow")}
+
+
+def test_relative_links_lead_to_their_pages(spark):
+    page = "http://a.example/x/y/one.html?p=1"
+    targets = {"two.html": "http://a.example/x/y/two.html", "//b.example/p": "http://b.example/p", "/q/./r": "http://a.example/q/r",
+               "../up?u=http://c.example/": "http://a.example/x/up?u=http://c.example/", "../../../..": "http://a.example/",
+               "?p=2": "http://a.example/x/y/one.html?p=2", "#top": page, "https://d.example": "https://d.example"}
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in targets], "url string, html string")
+    assert sorted(r["to_url"] for r in url_filters.declared_links(pages).collect()) == sorted(targets.values())
+
+
+def test_links_without_an_address_join_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://good.example/"), (2, "http://bad.example/x"), (3, "http://other.example/")],
+                                  "page_id long, url string")
+    links = spark.createDataFrame([("http://good.example/", "mailto:a"), ("http://other.example/", "b.html"),
+                                   ("http://other.example/", "http://bad.example/x"), ("c", "http://bad.example/x")],
+                                  "from_url string, to_url string")
+    rules = [("good.example", "/", "allow"), ("bad.example", "/", "block")]
+    assert {r["page_id"]: r["verdict"] for r in url_filters.judge_urls(pages, links, rules).collect()} == {1: "allow", 2: "block", 3: "block"}
