@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from holdwise.llm import (chat_format, decontamination, fingerprints, language_id, mixing, ngram_join, sharding, token_files,
                           toxicity, url_filters)
 from holdwise.llm.components import connected_components
@@ -59,6 +60,12 @@ def test_sets_at_the_threshold_share_a_signature(percent):
         assert apart == 0 or set(found[owner == 0].tolist()) & set(found[owner == 1].tolist())
 
 
+def test_pipeline_finds_near_copies_that_share_thin_signatures_only(spark):
+    words = [f"1960w{k}" for k in range(69)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:56]))], "doc_id long, text string")  # 52 of 65 shingles
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200), (None, 5)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())
