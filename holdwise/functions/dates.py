@@ -41,7 +41,7 @@ def parse_published(text: Column) -> Column:
     """
     t = utrim(text)
     rfc = F.regexp_replace(t, r"^[A-Za-z]{3},\s*", "")
-    rfc = F.regexp_replace(rfc, r"\s+(?:GMT|UT|UTC)$", " +0000")
+    rfc = F.regexp_replace(rfc, r"\s+GMT$", " +0000")
     rfc = F.regexp_replace(rfc, r"\s+", " ")
     iso = F.regexp_replace(t, r"Z$", "+00:00")
     candidates = [F.try_to_timestamp(rfc, F.lit(f)) for f in RFC822_FORMATS]

@@ -13,6 +13,7 @@ import re
 import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from html.entities import html5
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CDATA = re.compile(r"(<!\[CDATA\[.*?\]\]>)", re.S)
 _BARE_AMP = re.compile(r"&(?!(?:[A-Za-z][A-Za-z0-9._-]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)")
 
+_ENTITY = re.compile(r"&(?:([A-Za-z][A-Za-z0-9]*|#[0-9]+|#x[0-9A-Fa-f]+);)?")
+_XML_ENTITIES = {"amp", "lt", "gt", "quot", "apos"}
+
 PARSED_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("feed_url", T.StringType()),
@@ -102,21 +106,44 @@ def parse_feed(xml: str | None, feed_url: str | None) -> tuple[bool, list[tuple]
     return True, items
 
 
-def parse_search_feed(xml: str | None, limit: int) -> tuple[bool, list[tuple]]:
-    """First ``limit`` items of a search-feed document as (title, link, pubDate), untrimmed."""
+def html_entities_decoded(text: str) -> str:
+    """Entities that only HTML names as their characters, and any other '&' that starts no entity as '&amp;'; CDATA stays."""
+    parts = _CDATA.split(text)
+    for i in range(0, len(parts), 2):
+        parts[i] = _ENTITY.sub(_decoded, parts[i])
+    return "".join(parts)
+
+
+def _decoded(match: re.Match) -> str:
+    name = match[1]
+    if name and (name[0] == "#" or name in _XML_ENTITIES):
+        return match[0]
+    return html5[f"{name};"] if name and f"{name};" in html5 else "&amp;" + match[0][1:]
+
+
+def parse_search_feed(xml: str | None, limit: int, lenient: bool = True) -> tuple[bool, list[tuple]]:
+    """First ``limit`` items of a search-feed document as (title, link, pubDate), untrimmed, and whether it is well-formed.
+
+    With ``lenient``, HTML entities and stray '&' are read as text, and the
+    items that end before a fault stay; otherwise a faulty document has none.
+    """
     if xml is None:
         return False, []
+    parser = ET.XMLPullParser(["end"])
     try:
-        root = ET.fromstring(xml)
+        parser.feed(html_entities_decoded(xml) if lenient else xml)
+        parser.close()
+        whole = True
     except (ET.ParseError, ValueError):
-        return False, []
-    out = []
-    for el in root.iter():
-        if _local(el.tag) == "item":
-            if len(out) >= limit:
-                break
-            out.append((_text(_child(el, "title")), _text(_child(el, "link")), _text(_child(el, "pubDate"))))
-    return True, out
+        whole = False
+    items = []
+    try:
+        for _, el in parser.read_events() if whole or lenient else ():
+            if _local(el.tag) == "item":
+                items.append(tuple(_text(_child(el, name)) for name in ("title", "link", "pubDate")))
+    except ET.ParseError:  # the fault comes after the last whole element
+        whole = False
+    return whole, items[:limit]
 
 
 def _feed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,14 +215,14 @@ SEARCH_SCHEMA = T.StructType([
 ])
 
 
-def parse_search_payloads(payloads: DataFrame, limit: int = 10) -> DataFrame:
-    """First ``limit`` items of every search payload (code, fetched_at, xml), fields as sent."""
+def parse_search_payloads(payloads: DataFrame, limit: int = 10, lenient: bool = True) -> DataFrame:
+    """First ``limit`` items of every search payload (code, fetched_at, xml), fields as sent; see :func:`parse_search_feed`."""
 
     def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in it:
             rows = []
             for code, at, xml in zip(batch["code"], batch["fetched_at"], batch["xml"]):
-                _, items = parse_search_feed(None if pd.isna(xml) else xml, limit)
+                _, items = parse_search_feed(None if pd.isna(xml) else xml, limit, lenient)
                 rows.extend((code, at, pos, t, l, p) for pos, (t, l, p) in enumerate(items))
             yield pd.DataFrame(rows, columns=SEARCH_SCHEMA.fieldNames())
 

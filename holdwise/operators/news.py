@@ -57,9 +57,10 @@ def keyword_rows(companies: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Keywords are the code, the cleaned name and its word tokens longer than
     two characters, and the watch-list extras; exact duplicates drop to one.
+    A name that is only 'Tbk' gives the empty keyword, which matches nothing.
     """
     named = current_companies(companies).select(
-        "code", clean_company_name(F.col("raw_name")).alias("clean"))
+        "code", F.when(F.col("company_name") != "", clean_company_name(F.col("raw_name"))).alias("clean"))
     name_words = named.where(F.col("clean").isNotNull()).select(
         "code", F.concat(F.array("clean"),
                          F.filter(word_tokens(F.col("clean")), lambda t: F.length(t) > 2)).alias("words"))
@@ -68,7 +69,7 @@ def keyword_rows(companies: DataFrame, watchlist: DataFrame) -> DataFrame:
     from_codes = codes.select("code", F.col("code").alias("keyword"))
     extras = split_extra_keywords(watchlist)
     return (from_codes.unionByName(from_names).unionByName(extras)
-            .where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct())
+            .where(F.col("keyword").isNotNull()).distinct())
 
 
 def expand_aliases(keywords: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def keyword_index(keywords: DataFrame) -> DataFrame:
     sep_only = kw.rlike(f"^{NON_WORD_CLASS}+$")
     prefix = F.when(kw.rlike(f"^{WORD_CLASS}"), F.lit(f"(?<!{WORD_CLASS})")).otherwise(F.lit(f"(?<={WORD_CLASS})"))
     suffix = F.when(kw.rlike(f"{WORD_CLASS}$"), F.lit(f"(?!{WORD_CLASS})")).otherwise(F.lit(f"(?={WORD_CLASS})"))
-    return keywords.select(
+    return keywords.where(kw != "").select(
         "code",
         F.when(word_only | sep_only, kw).otherwise(longest(word_tokens(kw))).alias("token"),
         (word_only | sep_only).alias("exact"),

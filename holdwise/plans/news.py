@@ -137,10 +137,10 @@ def news_fallback(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
     payloads = read_table(spark, data_dir, "search_payloads")
     matched = news.match_news(items(spark, data_dir), keywords(spark, data_dir)).select("code").distinct()
     latest = (payloads.groupBy("code")
-              .agg(F.max_by(F.struct("fetched_at", "xml"), "fetched_at").alias("p"))
+              .agg(F.max(F.struct("fetched_at", "xml")).alias("p"))
               .select("code", "p.fetched_at", "p.xml"))
     unmatched = latest.join(matched, "code", "left_anti")
-    parsed = feeds.parse_search_payloads(unmatched, limit)
+    parsed = feeds.parse_search_payloads(unmatched, limit, lenient=False)
     return parsed.select("code", "item_pos", "title", "link", "published_raw",
                          F.lit(news.SEARCH_SOURCE).alias("source"), F.lit("").alias("summary"))
 

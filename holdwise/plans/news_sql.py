@@ -23,7 +23,7 @@ def clean_name(x: str) -> str:
 def published(x: str) -> str:
     t = utrim(x)
     rfc = (f"regexp_replace(regexp_replace(regexp_replace({t}, '^[A-Za-z]{{3}},\\s*', ''), "
-           f"'\\s+(GMT|UT|UTC)$', ' +0000'), '\\s+', ' ', 'g')")
+           f"'\\s+GMT$', ' +0000'), '\\s+', ' ', 'g')")
     iso = f"regexp_replace({t}, 'Z$', '+00:00')"
     return ("timezone('UTC', coalesce("
             f"try_strptime({rfc}, '%d %b %Y %H:%M:%S %z'), try_strptime({rfc}, '%d %b %Y %H:%M %z'), "
@@ -35,7 +35,7 @@ cur AS (SELECT code, company_name AS raw_name FROM (
   SELECT *, row_number() OVER (PARTITION BY code ORDER BY row_pos DESC) AS rn FROM listed) WHERE rn = 1)"""
 
 KEYWORDS = CURRENT + f""",
-named AS (SELECT code, {clean_name('raw_name')} AS clean FROM cur),
+named AS (SELECT code, CASE WHEN {strip_tbk('raw_name')} <> '' THEN {clean_name('raw_name')} END AS clean FROM cur),
 kw0 AS (
   SELECT code, code AS keyword FROM named
   UNION SELECT code, code FROM watchlist
@@ -43,8 +43,9 @@ kw0 AS (
   UNION SELECT code, t FROM (
     SELECT code, unnest(regexp_extract_all(clean, '{WORD}+')) AS t FROM named WHERE clean IS NOT NULL)
     WHERE length(t) > 2
-  UNION SELECT code, {utrim('k')} FROM (SELECT code, unnest(string_split(extra_keywords, ',')) AS k FROM watchlist)),
-kw AS (SELECT code, keyword FROM kw0 WHERE keyword IS NOT NULL AND keyword <> '')"""
+  UNION SELECT code, {utrim('k')} FROM (SELECT code, unnest(string_split(extra_keywords, ',')) AS k FROM watchlist)
+    WHERE {utrim('k')} <> ''),
+kw AS (SELECT code, keyword FROM kw0 WHERE keyword IS NOT NULL)"""
 
 ITEMS = f"""items AS (
   SELECT item_id, feed_url, feed_pos, item_pos, fetched_at, published_raw, source,
@@ -53,7 +54,7 @@ ITEMS = f"""items AS (
   FROM news_items)"""
 
 MATCHES = KEYWORDS + ",\n" + ITEMS + f""",
-kwl AS (SELECT code, lower(keyword) AS k, regexp_full_match(lower(keyword), '{WORD}+') AS simple FROM kw),
+kwl AS (SELECT code, lower(keyword) AS k, regexp_full_match(lower(keyword), '{WORD}+') AS simple FROM kw WHERE keyword <> ''),
 pats AS (SELECT code, k,
   CASE WHEN regexp_matches(k, '^{WORD}') THEN '(^|{NON_WORD})' ELSE '{WORD}' END
   || regexp_replace(k, '([.^$|?*+()\\[\\]{{}}\\\\-])', '\\\\\\1', 'g')

@@ -67,3 +67,14 @@ def test_rejected_payloads_keep_their_columns_and_give_a_reason(spark):
     out = feeds.rejected_payloads(payloads).collect()
     assert sorted(r["payload_id"] for r in out) == [3, 4, 5, 6]
     assert all(r["reason"] and r["origin"] == "polls" and r["fetched_at"] is None for r in out)
+
+
+def test_search_feeds_are_read_leniently_up_to_a_fault():
+    item = "<item><title>A&nbsp;&amp; B & C &copy; &foo; &#x41;<![CDATA[&nbsp;]]></title></item>"
+    wanted = ("A & B & C © &foo; A&nbsp;", "", "")
+    whole = f"<rss><channel>{item}{item}</channel></rss>"
+    assert feeds.parse_search_feed(whole, 10) == (True, [wanted, wanted])
+    for cut in (f"<rss><channel>{item}<item><title>B</title>", f"<rss>{item}</rss></rss>", f"<rss>{item}</wrong>{item}", f"<rss>{item}<x:y/>{item}"):
+        assert feeds.parse_search_feed(cut, 10) == (False, [wanted])
+        assert feeds.parse_search_feed(cut, 10, lenient=False) == (False, [])
+    assert feeds.parse_search_feed("", 10)[1] == feeds.parse_search_feed(None, 10)[1] == []
