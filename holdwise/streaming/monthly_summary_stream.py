@@ -47,6 +47,6 @@ def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_monthly_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over the holdings table until drained and return the totals."""
     work = work_dir or new_work_dir(spark, "stream_monthly_summary")
-    query = start(spark, table_stream(spark, data_dir, "holdings", max_files=1), f"{work}/out", f"{work}/checkpoint")
+    query = start(spark, table_stream(spark, data_dir, "holdings"), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return latest_result(spark, f"{work}/out")

@@ -1,64 +1,42 @@
 """Staged store updates folded into the news store as a stream.
 
-Updates may arrive in any order and spread over any files.  The stream keeps,
-for each touched key, only the updates that decide its row: the latest one and
-the latest one with a valid date.  The store is this small table merged into
-the initial store, so it is not rewritten for every batch and equals one merge
-of all updates in update_id order.  A commit marker named by the batch id is
-written last, so after a restart a batch that already committed is skipped.
+Updates may arrive in any order and spread over any files; the outcome is that
+of one merge of all of them in update_id order.  See
+:mod:`holdwise.streaming.bucketed_store` for how batches are applied once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdwise.operators.store import KEY, STORE_COLUMNS, store_rows, upsert_refresh
+from holdwise.operators.store import store_rows
+from holdwise.plans.store import news_store, write_snapshot
 from holdwise.session import new_work_dir
-from holdwise.sources.tables import table_path
-from holdwise.streaming.common import list_names, path_exists, read_text, table_stream, write_text
-
-
-def deciding_updates(rows: DataFrame) -> DataFrame:
-    """Of the store rows of each key, the last one and the last one with a date."""
-    row = F.struct(*rows.columns)
-    dated = F.when(F.col("published_at").isNotNull(), F.col("update_id"))
-    kept = rows.groupBy(*KEY).agg(F.max_by(row, "update_id").alias("last"), F.max_by(row, dated).alias("dated"))
-    return (kept.select(F.explode(F.array_distinct(F.array_compact(F.array("last", "dated")))).alias("row"))
-            .select("row.*"))
-
+from holdwise.streaming import bucketed_store
+from holdwise.streaming.common import table_stream
 
-def _committed(spark: SparkSession, work: str) -> DataFrame | None:
-    """Deciding updates of all committed batches."""
-    done = [int(n) for n in list_names(spark, f"{work}/commits") if n.isdigit()]
-    return spark.read.parquet(read_text(spark, f"{work}/commits/{max(done)}").strip()) if done else None
 
+def start(updates_stream: DataFrame, initial: DataFrame, work: str, available_now: bool = True):
+    """Fold the stream into a copy of the store ``initial`` kept under ``work``."""
+    store = f"{work}/store"
+    bucketed_store.create(initial, store)
 
-def current_store(spark: SparkSession, work: str, initial: str) -> DataFrame:
-    """The store at ``initial`` with all updates committed so far."""
-    store, updates = spark.read.parquet(initial), _committed(spark, work)
-    return (store if updates is None else upsert_refresh(store, updates)).select(*STORE_COLUMNS)
-
-
-def start(updates_stream: DataFrame, work: str, available_now: bool = True):
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, marker = batch.sparkSession, f"{work}/commits/{batch_id}"
-        if path_exists(spark, marker):
-            return
-        rows, before = store_rows(batch), _committed(spark, work)
-        target = f"{work}/updates/{batch_id}-{uuid.uuid4().hex[:8]}"
-        deciding_updates(rows if before is None else before.unionByName(rows)).write.mode("errorifexists").parquet(target)
-        write_text(spark, marker, target)
+        rows = store_rows(batch).withColumn("applied", bucketed_store.update_order(id_="update_id")).drop("update_id")
+        bucketed_store.fold(rows, store, batch_id)
 
     writer = updates_stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(fold_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def current_store(spark: SparkSession, work: str) -> DataFrame:
+    """The store with all updates committed so far."""
+    return bucketed_store.current_store(spark, f"{work}/store")
+
+
 def stream_store_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fold the store_updates stream into the news store; return the final store."""
+    """Fold the store_updates stream into the news store until drained, write the new snapshot and return it."""
     work = work_dir or new_work_dir(spark, "stream_store_upsert")
-    start(table_stream(spark, data_dir, "store_updates"), work).awaitTermination()
-    return current_store(spark, work, table_path(data_dir, "news_store"))
+    start(table_stream(spark, data_dir, "store_updates"), news_store(spark, data_dir), work).awaitTermination()
+    return write_snapshot(spark, current_store(spark, work), "news_store_streamed")

@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from holdwise.operators.ownership import monthly_summary
+from holdwise.operators.feeds import parse_feed_payloads
 from holdwise.operators.news import company_news_unranked, keyword_rows
 from holdwise.operators.store import store_rows, upsert_refresh
 from holdwise.streaming import monthly_summary_stream as mss
+from holdwise.streaming import bucketed_store, feed_store_stream
 from holdwise.streaming import store_upsert_stream as sus
 from holdwise.streaming.company_news_stream import matched_stream
 from tests.helpers import rows_of
@@ -55,9 +57,9 @@ def test_store_upsert_stream_equals_batch_merge_in_any_order(spark, data_root, s
     for parts in ([3, 1], [0, 2]):
         for p in parts:
             stage(staged, f"part{p}", source)
-        sus.start(stream(), work).awaitTermination()
+        sus.start(stream(), spark.read.parquet(initial), work).awaitTermination()
     batch = upsert_refresh(spark.read.parquet(initial), store_rows(updates))
-    assert rows_of(sus.current_store(spark, work, initial)) == rows_of(batch)
+    assert rows_of(sus.current_store(spark, work)) == rows_of(batch)
 
 
 def test_late_news_is_emitted_once(spark, data_root, scratch):
@@ -76,3 +78,40 @@ def test_late_news_is_emitted_once(spark, data_root, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start().awaitTermination())
     key = ["code", "title", "link"]
     assert rows_of(spark.read.parquet(out).select(*key)) == rows_of(company_news_unranked(items, keywords).select(*key))
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, data_root, scratch):
+    store = spark.read.parquet(f"{data_root}/sf0.001/news_store.parquet")
+    root = os.path.join(scratch, "store")
+    bucketed_store.create(store, root, buckets=8)
+    files = lambda: set(bucketed_store.current_store(spark, root).inputFiles())
+    before, row = files(), store.limit(1).withColumn("title", F.lit("new")).withColumn("published_at", F.lit(None).cast("timestamp"))
+    for _ in range(2):  # the second time, the batch is known and skipped
+        bucketed_store.fold(row.withColumn("n", F.lit(1)).withColumn("applied", bucketed_store.update_order(id_="n")).drop("n"), root, batch_id=0)
+    assert len(before) > 4 and len(before - files()) == 1
+    after = bucketed_store.current_store(spark, root)
+    changed = after.exceptAll(store.select(*after.columns)).collect()
+    assert len(changed) == 1 and after.count() == store.count()
+    assert changed[0]["title"] == "new" and changed[0]["published_at"] == store.first()["published_at"]
+
+
+def test_feeds_in_any_order_give_the_store_of_one_merge(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    read = lambda name: spark.read.parquet(f"{data}/{name}.parquet")
+    polls, store, responses = read("feed_polls"), read("news_store"), read("article_responses")
+    keywords = keyword_rows(read("companies"), read("watchlist")).cache()
+    source, staged, work = (os.path.join(scratch, name) for name in ("polls", "staged", "work"))
+    os.makedirs(source)
+    split_into_files(polls.withColumn("at_random", F.abs(F.xxhash64("payload_id"))), staged, 3, "at_random")
+    for parts in ([2], [0, 1]):  # stops after the first and starts again
+        for part in parts:
+            stage(staged, f"part{part}", source)
+        stream = spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        feed_store_stream.start(stream, store, keywords, responses, work).awaitTermination()
+    parsed = parse_feed_payloads(polls).cache()
+    merged = upsert_refresh(store, feed_store_stream.feed_updates(parsed, keywords, responses))
+    found = bucketed_store.current_store(spark, os.path.join(work, "store"))
+    assert rows_of(found) == rows_of(merged) and found.count() > store.count()
+    rejects = feed_store_stream.rejected(spark, work).collect()
+    assert sorted(r["payload_id"] for r in rejects) == sorted(r["payload_id"] for r in parsed.where("kind = 'rejected'").collect())
+    assert rejects and all(r["reason"] for r in rejects)
