@@ -121,10 +121,15 @@ def prepared_items(items: DataFrame) -> DataFrame:
         F.lower(F.concat(title, F.lit(" "), summary)).alias("text"))
 
 
-def match_pairs(items: DataFrame, keywords: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def match_pairs(items: DataFrame, keywords: DataFrame, carry: list[str] | None = None, with_keyword: bool = False,
+                max_broadcast: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(code, item_id, *carry) for every keyword match; a pair may repeat per keyword.
 
-    ``items`` must come from :func:`prepared_items`.
+    ``items`` must come from :func:`prepared_items` and have unique ids.  With
+    ``with_keyword`` the lower-cased keyword is a column, too.  Up to
+    ``max_broadcast`` keywords are broadcast.  More of them are joined to the
+    ids of the items by a shuffle on the token, in which adaptive execution
+    splits common tokens; texts follow only where a keyword needs confirming.
     """
     carry = list(carry or [])
     index = keyword_index(keywords)
@@ -132,17 +137,22 @@ def match_pairs(items: DataFrame, keywords: DataFrame, carry: list[str] | None =
     tokens = word_tokens(F.col("text"))
     if stats["seps"]:
         tokens = F.concat(tokens, inner_separators(F.col("text")))
-    exploded = items.select("item_id", "text", *carry, F.explode(F.array_distinct(tokens)).alias("token"))
+    token = F.explode(F.array_distinct(tokens)).alias("token")
     side = index.drop("sep_only")
-    # The index has one row per keyword; it is broadcast when its counted size
-    # allows, otherwise the join shuffles on the token and adaptive execution
-    # splits tokens that are very common.
-    side = F.broadcast(side) if stats["n"] <= DEFAULT_BROADCAST_ROWS else side
-    joined = exploded.join(side, "token")
     # The substring test is cheap and short-circuits most regex evaluations.
     confirm = F.col("text").contains(F.col("keyword_lower")) & F.regexp_like(F.col("text"), F.col("pattern"))
-    confirmed = joined.where(F.col("exact") | confirm)
-    return confirmed.select("code", "item_id", *carry)
+    found = ["code", "item_id", *(["keyword_lower"] if with_keyword else [])]
+    if stats["n"] <= max_broadcast or items.isStreaming:
+        side = F.broadcast(side) if stats["n"] <= max_broadcast else side
+        pairs = items.select("item_id", "text", *carry, token).join(side, "token").where(F.col("exact") | confirm)
+        pairs = pairs.select(*found, *carry)
+    else:
+        candidates = items.select("item_id", token).join(side, "token")
+        unsure = candidates.where(~F.col("exact")).join(items.select("item_id", "text"), "item_id").where(confirm)
+        pairs = candidates.where("exact").select(*found).union(unsure.select(*found)).distinct()
+        if carry:
+            pairs = pairs.join(items.select("item_id", *carry), "item_id").select(*found, *carry)
+    return pairs.withColumnRenamed("keyword_lower", "keyword")
 
 
 def match_news(items: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -150,6 +160,21 @@ def match_news(items: DataFrame, keywords: DataFrame) -> DataFrame:
     return match_pairs(prepared_items(items), keywords).distinct()
 
 
+def keyword_audit(items: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per code and lower-cased keyword: items it finds, items only it finds for the code, and codes that have it.
+
+    Keywords that find nothing are kept with zeros.
+    """
+    lowered = keywords.where("keyword <> ''").select("code", F.lower("keyword").alias("keyword")).distinct()
+    found = (match_pairs(prepared_items(items), lowered, with_keyword=True)
+             .groupBy("code", "item_id").agg(F.collect_set("keyword").alias("found")))
+    counts = (found.select("code", F.explode("found").alias("keyword"), (F.size("found") == 1).alias("only"))
+              .groupBy("code", "keyword").agg(F.count(F.lit(1)).alias("items"), F.count_if("only").alias("only_items")))
+    owners = lowered.groupBy("keyword").agg(F.count(F.lit(1)).alias("codes"))
+    return (lowered.join(counts, ["code", "keyword"], "left").join(owners, "keyword").fillna(0, ["items", "only_items"])
+            .select("code", "keyword", "items", "only_items", "codes"))
+
+
 def first_copies(pairs: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """Earliest arrival per ``keys`` by (fetched_at, feed_pos, item_pos, item_id).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdwise.functions.categories import (
     CATEGORIES, COUNT_COLUMNS, SIDES, count_column, label_of, side_columns, side_word,
 )
-from holdwise.functions.dates import month_label, parse_month
+from holdwise.functions.dates import month_label, parse_day_first, parse_month
 from holdwise.functions.formatting import grouped_integer, percent_text, trend_status
 from holdwise.operators.joins import broadcast_if_small
 
@@ -269,3 +269,64 @@ def foreign_flow_leaders(holdings: DataFrame, k: int = 10) -> DataFrame:
 def distinct_code_values(holdings: DataFrame) -> DataFrame:
     return holdings.select("code").distinct()
 
+
+
+def month_end_balances(holdings: DataFrame) -> DataFrame:
+    """Per code and month, the holdings of its latest date, and by how much a sum over all rows overstates them.
+
+    Repeated deliveries of a line (file_name, row_no) count once in a balance.
+    """
+    day = parse_day_first(F.col("date_text"))
+    rows = holdings.select("code", day.alias("day"), "file_name", "row_no", side_sum("local").alias("local"), side_sum("foreign").alias("foreign"))
+    lines = (rows.where("day IS NOT NULL").groupBy("code", "day", "file_name", "row_no")
+             .agg(F.max("local").alias("local"), F.max("foreign").alias("foreign"), F.sum(F.col("local") + F.col("foreign")).alias("delivered")))
+    days = lines.groupBy("code", "day").agg(*[F.sum(c).alias(c) for c in ("local", "foreign", "delivered")])
+    months = (days.groupBy("code", F.trunc("day", "month").alias("month"))
+              .agg(F.max(F.struct("day", "local", "foreign")).alias("last"), F.count(F.lit(1)).cast("int").alias("snapshots"),
+                   F.sum("delivered").alias("delivered")))
+    return months.select("code", "month", F.col("last.day").alias("snapshot_date"), "last.local", "last.foreign", "snapshots",
+                         (F.col("delivered") - F.col("last.local") - F.col("last.foreign")).alias("overstated"))
+
+
+def accumulation_streaks(changes: DataFrame) -> DataFrame:
+    """Runs of months in which the holdings of a code, side and category only rose or only fell.
+
+    ``changes`` is a :func:`change_table`.  A month without change ends a run; a
+    month missing from the data does not.
+    """
+    series = ["code", "side", "category"]
+    months = Window.partitionBy(*series).orderBy("month")
+    direction = F.when(F.col("delta") > 0, "up").when(F.col("delta") < 0, "down")
+    rows = (changes.select(*series, "month", "shares", "delta", direction.alias("direction"))
+            .withColumn("turn", (~F.col("direction").eqNullSafe(F.lag("direction").over(months))).cast("int"))
+            .withColumn("run", F.sum("turn").over(months))
+            .withColumn("before", F.lag("shares").over(months))
+            .withColumn("latest", F.max("month").over(Window.partitionBy(*series))))
+    runs = (rows.where("direction IS NOT NULL").groupBy(*series, "run", "direction")
+            .agg(F.min("month").alias("start_month"), F.max("month").alias("end_month"), F.count(F.lit(1)).cast("int").alias("months"),
+                 F.sum("delta").alias("change"), F.min_by("before", "month").alias("before"), F.max("latest").alias("latest")))
+    pct_change = F.try_divide(F.col("change").cast("double"), F.col("before").cast("double")) * 100
+    return runs.select(*series, "start_month", "end_month", "direction", "months", "change", pct_change.alias("pct_change"),
+                       (F.col("end_month") == F.col("latest")).alias("current"))
+
+
+def market_value_by_investor(priced: DataFrame) -> DataFrame:
+    """Per month, side and category: value at the rows' own prices, its percent, shares without a price, and codes held.
+
+    ``priced`` has snapshot_date, code, the 18 counts and ``price`` (double, NULL
+    for none).  Rows are summed by code first, so codes are counted without
+    gathering them.
+    """
+    dated = priced.where("snapshot_date IS NOT NULL").withColumn("month", F.trunc("snapshot_date", "month"))
+    by_code = dated.groupBy("month", "code").agg(*[f(c) for c in COUNT_COLUMNS for f in (
+        lambda c: F.sum(F.coalesce(F.col(c) * F.col("price"), F.lit(0.0))).alias(f"value_{c}"),
+        lambda c: F.sum(F.when(F.col("price").isNull(), zero_if_null(c)).otherwise(0)).alias(f"unpriced_{c}"),
+        lambda c: F.max((zero_if_null(c) > 0) & F.col("code").isNotNull()).cast("long").alias(f"codes_{c}"))])
+    sums = by_code.groupBy("month").agg(*[F.sum(c).alias(c) for c in by_code.columns[2:]])
+    total = sum((F.col(f"value_{c}") for c in COUNT_COLUMNS), F.lit(0.0))
+    investors = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(category).alias("category"),
+                                   *[F.col(f"{kind}_{count_column(side, category)}").alias(kind) for kind in ("value", "unpriced", "codes")])
+                          for side in SIDES for category in CATEGORIES])
+    long = sums.select("month", total.alias("total"), F.inline(investors))
+    return long.select("month", "side", "category", "value", (F.try_divide("value", "total") * 100).alias("pct"),
+                       F.col("unpriced").alias("unpriced_shares"), "codes")

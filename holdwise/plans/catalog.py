@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.plans import articles, news, ownership, store
-from holdwise.streaming import company_news_stream, monthly_summary_stream, store_upsert_stream
+from holdwise.streaming import company_news_stream, feed_store_stream, monthly_summary_stream, store_upsert_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +41,10 @@ JOBS: dict[str, Job] = {
     "foreign_flow_leaders": ownership.foreign_flow_leaders,
     "parse_month": ownership.parse_month_rows,
     "approx_foreign_share_quantiles": ownership.approx_foreign_share_quantiles,
+    "month_end_balances": ownership.month_end_balances,
+    "accumulation_streaks": ownership.accumulation_streaks,
+    "ingest_holdings_folder": ownership.ingest_holdings_folder,
+    "market_value_by_investor": ownership.market_value_by_investor,
     # news
     "company_news_digest": news.company_news_digest,
     "ingest_feed_payloads": news.ingest_feed_payloads,
@@ -65,6 +69,10 @@ JOBS: dict[str, Job] = {
     "news_mentions_monthly": news.news_mentions_monthly,
     "approx_news_reach": news.approx_news_reach,
     "attach_content": news.attach_content,
+    "news_stories": news.news_stories,
+    "keyword_audit": news.keyword_audit,
+    "company_news_page": news.company_news_page,
+    "article_fetch_plan": news.article_fetch_plan,
     # articles
     "extract_articles": articles.extract_articles,
     "filter_html_responses": articles.filter_html_responses,
@@ -84,8 +92,10 @@ JOBS: dict[str, Job] = {
     "scan_store": store.scan_store,
     "sink_store": store.sink_store,
     "refresh_stale": store.refresh_stale,
+    "news_store_history": store.news_store_history,
     # streaming
     "stream_monthly_summary": monthly_summary_stream.stream_monthly_summary,
     "stream_company_news": company_news_stream.stream_company_news,
     "stream_store_upsert": store_upsert_stream.stream_store_upsert,
+    "stream_feeds_to_store": feed_store_stream.stream_feeds_to_store,
 }

@@ -11,9 +11,11 @@ from holdwise.operators import articles as art
 from holdwise.operators import feeds
 from holdwise.operators import news
 from holdwise.operators import ownership as own
+from holdwise.operators import stories
 from holdwise.operators.joins import broadcast_if_small
+from holdwise.operators.ranking import rank_rows
 from holdwise.session import checkpoint_root, new_work_dir
-from holdwise.sources.tables import read_table
+from holdwise.sources.tables import read_table, saved
 
 
 def keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,23 +174,75 @@ def with_content(items_df: DataFrame, best: DataFrame) -> DataFrame:
     return joined.withColumn("content_from", source).withColumn("content", content)
 
 
-def company_news_digest(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    """Per code, the k newest distinct matching items with article text or summary.
+def with_page_text(spark: SparkSession, data_dir: str, shown: DataFrame) -> DataFrame:
+    """Items to show (link, summary, ...) with ``content``; only pages that they link to are parsed."""
+    links = shown.where(F.col("link") != "").select("link").distinct()
+    responses = read_table(spark, data_dir, "article_responses").where(F.col("link") != "")
+    return with_content(shown, art.best_article_per_link(responses.join(broadcast_if_small(links), "link", "left_semi")))
 
-    Pages are parsed only for links that survive the top-k, and never for an
-    empty link.
-    """
-    checkpoint_root(spark)
-    # The top rows feed both the page filter and the final join: fix them once,
-    # with the summaries of just these items attached.
-    all_items = items(spark, data_dir)
-    top = news.top_news(all_items, keywords(spark, data_dir), k).checkpoint(eager=True)
+
+def top_with_summaries(all_items: DataFrame, keyword_rows: DataFrame, k: int) -> DataFrame:
+    """The k newest matching items per code; summaries are fetched for just these."""
+    top = saved(news.top_news(all_items, keyword_rows, k), "top-news")
     summaries = news.prepared_items(all_items).select("item_id", "summary")
-    top = top.join(summaries.join(broadcast_if_small(top.select("item_id")), "item_id", "left_semi"), "item_id")
-    responses = read_table(spark, data_dir, "article_responses")
-    links = top.where(F.col("link") != "").select("link").distinct()
-    wanted = responses.where(F.col("link") != "").join(broadcast_if_small(links), "link", "left_semi")
-    best = art.best_article_per_link(wanted)
-    digest = with_content(top, best)
+    return top.join(summaries.join(broadcast_if_small(top.select("item_id")), "item_id", "left_semi"), "item_id")
+
+
+def company_news_digest(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Per code, the k newest distinct matching items with article text or summary."""
+    top = saved(top_with_summaries(items(spark, data_dir), keywords(spark, data_dir), k), "digest-items")
+    digest = with_page_text(spark, data_dir, top)
     return digest.select("code", F.col("rank").cast("int").alias("rank"), "title", "link", "source",
                          "published_at", "content")
+
+
+def shown_news(spark: SparkSession, data_dir: str, labels: list[str] | None = None, k: int = 25, searched: int = 10) -> DataFrame:
+    """What a reader sees for each code with holdings: its k newest items of the chosen feeds or else its search results.
+
+    A code that neither the company list nor the watch list has is its own only keyword.
+    """
+    codes = saved(read_table(spark, data_dir, "holdings").select("code").distinct(), "codes")
+    known = keywords(spark, data_dir).join(codes, "code", "left_semi")
+    own_names = codes.join(known, "code", "left_anti").select("code", F.col("code").alias("keyword"))
+    chosen = news.select_sources(items(spark, data_dir), read_table(spark, data_dir, "feed_sources"), labels)
+    columns = ["code", "rank", "origin", "title", "link", "source", "published_raw", "summary"]
+    matched = saved(top_with_summaries(chosen, known.union(own_names), k).withColumn("origin", F.lit("feed"))
+                    .select(*columns), "matched-news")
+    searches = (read_table(spark, data_dir, "search_payloads").join(codes, "code", "left_semi").join(matched, "code", "left_anti")
+                .groupBy("code").agg(F.max(F.struct("fetched_at", "xml")).alias("latest")).select("code", "latest.*"))
+    results = feeds.parse_search_payloads(searches, searched).select(
+        "code", (F.col("item_pos") + 1).cast("long").alias("rank"), F.lit("search").alias("origin"), "title", "link",
+        F.lit(news.SEARCH_SOURCE).alias("source"), "published_raw", F.lit("").alias("summary"))
+    return matched.union(results)
+
+
+def company_news_page(spark: SparkSession, data_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """The news list of each code as a reader sees it, with article text; ``labels`` chooses feeds, none means all."""
+    page = with_page_text(spark, data_dir, saved(shown_news(spark, data_dir, labels), "shown-news"))
+    text = lambda c: F.coalesce(c, F.lit("")).alias(c)
+    return page.select("code", F.col("rank").cast("int").alias("rank"), "origin",
+                       F.when(F.coalesce("title", F.lit("")) == "", news.NO_TITLE).otherwise(F.col("title")).alias("title"),
+                       text("link"), text("source"), text("published_raw"), "content")
+
+
+def article_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that readers are shown without a usable page so far, most wanted first."""
+    wanted = shown_news(spark, data_dir).where("link <> ''").groupBy("link").agg(F.count_distinct("code").alias("codes"))
+    served = F.coalesce((F.col("status") < 400) & F.col("content_type").contains("text/html") & F.col("html").isNotNull(), F.lit(False))
+    tried = (read_table(spark, data_dir, "article_responses").groupBy("link")
+             .agg(F.max(served).alias("served"), F.count(F.lit(1)).alias("attempts"), F.max(F.struct("fetched_at", "status")).alias("last")))
+    open_ = (wanted.join(tried, "link", "left").where("served IS NULL OR NOT served")
+             .select("link", "codes", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+                     F.col("last.fetched_at").alias("last_fetched_at"), F.col("last.status").alias("last_status")))
+    ranked = rank_rows(open_, [F.desc("codes"), F.asc("attempts"), F.asc("link")])
+    return ranked.select("link", "rank", "codes", "attempts", "last_fetched_at", "last_status")
+
+
+def news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story that each news item tells, and how widely it is told."""
+    return stories.news_stories(items(spark, data_dir))
+
+
+def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search keyword of a code finds, and what would be missed without it."""
+    return news.keyword_audit(items(spark, data_dir), keywords(spark, data_dir))

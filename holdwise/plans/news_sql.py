@@ -122,6 +122,20 @@ WITH {MATCHES}
 SELECT code, item_id FROM pairs
 """
 
+KEYWORD_AUDIT = f"""
+WITH {MATCHES},
+words AS (SELECT DISTINCT code, k FROM kwl),
+found AS (
+  SELECT DISTINCT k.code, k.k, t.item_id FROM toks t JOIN kwl k ON k.simple AND t.tok = k.k
+  UNION
+  SELECT DISTINCT p.code, p.k, i.item_id FROM items i JOIN pats p
+    ON CASE WHEN contains(i.text, p.k) THEN regexp_matches(i.text, p.pat) ELSE false END),
+counted AS (SELECT *, count(*) OVER (PARTITION BY code, item_id) AS n FROM found)
+SELECT w.code, w.k AS keyword, count(c.item_id) AS items, count(CASE WHEN c.n = 1 THEN 1 END) AS only_items,
+  (SELECT count(*) FROM words o WHERE o.k = w.k) AS codes
+FROM words w LEFT JOIN counted c ON c.code = w.code AND c.k = w.k GROUP BY w.code, w.k
+"""
+
 COMPANY_NEWS = f"""
 WITH {FIRSTS}
 SELECT code, rank, item_id, t AS title, l AS link, published_at FROM ranked
@@ -198,6 +212,7 @@ REFERENCE_SQL = {
     "select_sources": SELECT_SOURCES,
     "match_news": MATCH_NEWS,
     "company_news": COMPANY_NEWS,
+    "keyword_audit": KEYWORD_AUDIT,
     "top_news": TOP_NEWS,
     "dedupe_news": DEDUPE_NEWS,
     "order_news": ORDER_NEWS,

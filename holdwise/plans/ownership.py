@@ -16,8 +16,8 @@ from holdwise.functions.formatting import percent_text
 from holdwise.operators import ownership as own
 from holdwise.operators.ranking import rank_rows
 from holdwise.session import checkpoint_root, new_work_dir
-from holdwise.sources.holding_files import TYPED_COLUMNS, parse_holding_lines
-from holdwise.sources.tables import read_table
+from holdwise.sources.holding_files import TYPED_COLUMNS, parse_holding_lines, read_holding_lines, without_blank_lines
+from holdwise.sources.tables import read_table, saved
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("side", T.StringType()),
@@ -268,3 +268,28 @@ def ingest_holding_lines(spark: SparkSession, lines: DataFrame, out_dir: str | N
 def holding_rejects(spark: SparkSession, ingest_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ingest_dir}/rejects")
 
+
+
+def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real month-end holdings, next to what adding all snapshots of a month overstates."""
+    return own.month_end_balances(holdings(spark, data_dir))
+
+
+def accumulation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months in which an investor category kept buying or kept selling a share."""
+    return own.accumulation_streaks(change_report(spark, data_dir))
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of the raw ``*.txt`` holdings files directly in ``folder``, without blank ones."""
+    return without_blank_lines(saved(read_holding_lines(spark, folder), "holding-lines"))
+
+
+def ingest_holdings_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Read the files in ``folder``; write typed rows and rejected files with a reason, and return the rows."""
+    return ingest_holding_lines(spark, folder_lines(spark, folder), out_dir)
+
+
+def market_value_by_investor(spark: SparkSession, folder: str) -> DataFrame:
+    """Market value of each investor category's holdings per month, from the raw holdings files in ``folder``."""
+    return own.market_value_by_investor(parse_holding_lines(folder_lines(spark, folder), with_price=True)[0])

@@ -13,13 +13,17 @@ def utrim(x: str) -> str:
 
 
 def month_of(x: str) -> str:
+    return f"CAST(date_trunc('month', {day_of(x)}) AS DATE)"
+
+
+def day_of(x: str) -> str:
     t = utrim(x)
     return (
-        "CAST(date_trunc('month', coalesce("
+        "CAST(coalesce("
         rf"CASE WHEN regexp_full_match({t}, '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN try_strptime({t}, '%d/%m/%Y') END, "
         rf"CASE WHEN regexp_full_match({t}, '\d{{1,2}}-[A-Za-z]{{3}}-\d{{4}}') THEN try_strptime({t}, '%d-%b-%Y') END, "
         rf"CASE WHEN regexp_full_match({t}, '\d{{2}}-[A-Za-z]{{3}}-\d{{2}}') THEN try_strptime({t}, '%d-%b-%y') END"
-        ")) AS DATE)"
+        ") AS DATE)"
     )
 
 
@@ -243,6 +247,33 @@ WITH {DATED}, {LONG}, {SUMS}
 SELECT code, month, side, category, shares FROM sums
 """
 
+MONTH_END_BALANCES = f"""
+WITH rows AS (SELECT code, {day_of('date_text')} AS day, file_name, row_no, {side_sum('local')} AS l, {side_sum('foreign')} AS f FROM holdings),
+dated AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM rows WHERE day IS NOT NULL),
+lines AS (SELECT DISTINCT ON (file_name, row_no) * FROM dated),
+ends AS (SELECT code, month, max(day) AS snapshot_date, CAST(count(DISTINCT day) AS INTEGER) AS snapshots FROM lines GROUP BY code, month)
+SELECT e.code, e.month, e.snapshot_date,
+  (SELECT CAST(sum(l) AS BIGINT) FROM lines x WHERE x.code = e.code AND x.day = e.snapshot_date) AS local,
+  (SELECT CAST(sum(f) AS BIGINT) FROM lines x WHERE x.code = e.code AND x.day = e.snapshot_date) AS foreign,
+  e.snapshots,
+  CAST((SELECT sum(l + f) FROM dated x WHERE x.code = e.code AND x.month = e.month)
+       - (SELECT sum(l + f) FROM lines x WHERE x.code = e.code AND x.day = e.snapshot_date) AS BIGINT) AS overstated
+FROM ends e
+"""
+
+# A run is told by the number of months before it that do not go its way.
+ACCUMULATION_STREAKS = f"""
+WITH report AS ({OWNERSHIP_CHANGE_REPORT}),
+numbered AS (SELECT *, row_number() OVER series AS n, lag(shares) OVER series AS before, max(month) OVER (PARTITION BY code) AS latest
+             FROM report WINDOW series AS (PARTITION BY code, side, category ORDER BY month)),
+moves AS (SELECT *, n - row_number() OVER (PARTITION BY code, side, category, status ORDER BY month) AS run FROM numbered WHERE status <> 'flat')
+SELECT code, side, category, min(month) AS start_month, max(month) AS end_month, status AS direction, CAST(count(*) AS INTEGER) AS months,
+  CAST(sum(delta) AS BIGINT) AS change,
+  CASE WHEN arg_min(before, month) <> 0 THEN CAST(sum(delta) AS DOUBLE) / CAST(arg_min(before, month) AS DOUBLE) * 100 END AS pct_change,
+  max(month) = any_value(latest) AS current
+FROM moves GROUP BY code, side, category, status, run
+"""
+
 STREAM_MONTHLY_SUMMARY = MONTHLY_SUMMARY
 
 REFERENCE_SQL = {
@@ -270,4 +301,6 @@ REFERENCE_SQL = {
     "stream_monthly_summary": STREAM_MONTHLY_SUMMARY,
     "monthly_category_sums": MONTHLY_CATEGORY_SUMS,
     "unpivot_holdings": UNPIVOT_HOLDINGS,
+    "month_end_balances": MONTH_END_BALANCES,
+    "accumulation_streaks": ACCUMULATION_STREAKS,
 }

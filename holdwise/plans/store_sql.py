@@ -95,7 +95,37 @@ SELECT code, link_hash, title, link, summary, content, source, timezone('UTC', p
 FROM news_store WHERE code IN (SELECT code FROM watchlist)
 """
 
+NEWS_STORE_HISTORY = f"""
+WITH {ROWS},
+batches AS (SELECT batch_id, row_number() OVER (ORDER BY min(update_id)) AS seq FROM store_updates GROUP BY batch_id),
+numbered AS (SELECT b.seq, b.batch_id, r.* FROM rows r JOIN store_updates u USING (update_id) JOIN batches b USING (batch_id)),
+written AS (
+  SELECT 0 AS seq, CAST(NULL AS BIGINT) AS batch_id, code, link_hash, title, link, summary, content, source, published_at, cached_at, keywords
+  FROM store
+  UNION ALL
+  SELECT n.seq, n.batch_id, code, link_hash, title, link, summary, content, source,
+    (SELECT arg_max(d.published_at, d.update_id) FROM numbered d WHERE d.code = n.code AND d.link_hash = n.link_hash AND d.seq = n.seq
+     AND d.published_at IS NOT NULL), cached_at, keywords
+  FROM numbered n QUALIFY row_number() OVER (PARTITION BY code, link_hash, seq ORDER BY update_id DESC) = 1),
+held AS (SELECT * REPLACE (last_value(published_at IGNORE NULLS) OVER key AS published_at, first_value(link) OVER key AS link)
+         FROM written WINDOW key AS (PARTITION BY code, link_hash ORDER BY seq)),
+pairs AS (SELECT a.*, b.seq AS earlier, b.title AS b_title, b.summary AS b_summary, b.content AS b_content, b.source AS b_source,
+            b.published_at AS b_published_at, b.keywords AS b_keywords
+          FROM held a ASOF LEFT JOIN held b ON a.code = b.code AND a.link_hash = b.link_hash AND a.seq > b.seq)
+SELECT CAST(seq AS BIGINT) AS seq, batch_id,
+  CAST((SELECT min(seq) FROM held h WHERE h.code = p.code AND h.link_hash = p.link_hash AND h.seq > p.seq) AS BIGINT) AS until_seq,
+  CASE WHEN seq = 0 THEN 'stored' WHEN earlier IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+  CASE WHEN earlier IS NULL THEN '' ELSE concat_ws(',',
+    CASE WHEN title IS DISTINCT FROM b_title THEN 'title' END, CASE WHEN summary IS DISTINCT FROM b_summary THEN 'summary' END,
+    CASE WHEN content IS DISTINCT FROM b_content THEN 'content' END, CASE WHEN source IS DISTINCT FROM b_source THEN 'source' END,
+    CASE WHEN published_at IS DISTINCT FROM b_published_at THEN 'published_at' END,
+    CASE WHEN keywords IS DISTINCT FROM b_keywords THEN 'keywords' END) END AS changed,
+  code, link_hash, title, link, summary, content, source, published_at, cached_at, keywords
+FROM pairs p
+"""
+
 REFERENCE_SQL = {
+    "news_store_history": NEWS_STORE_HISTORY,
     "store_rows": STORE_ROWS,
     "upsert_refresh": UPSERT_REFRESH,
     "upsert_keep_headline": UPSERT_KEEP_HEADLINE,
