@@ -15,22 +15,24 @@ signature with every set like it.
 
 Equal sets are one node from the start.  Groups of sets that share a signature
 are first compared with one hub each; sets that are then still in different
-components are compared with each other.  Parity bits of each set, which bound
-from below in how many elements two sets differ, rule most pairs out before
-their elements are fetched.
+components are compared with each other, in blocks of bounded size.  Each set has about two parity bits
+for each element, each of which tells whether its part of the domain holds an
+odd number.  Two sets differ in at least as many elements as parities, which
+rules out nearly all pairs that are not alike before elements are fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdwise.llm.components import connected_components
-from holdwise.llm.tables import saved
+from holdwise.operators.components import connected_components
+from holdwise.sources.tables import saved
 from holdwise.llm.text_arrays import lower_ascii, mix, shingles, slices, utf8
 from holdwise.sources.tables import read_table
 
@@ -39,12 +41,15 @@ PIECES = 2
 LEAST = 3
 # There is one spare part for each SPARE elements in which sets may differ.
 SPARE = 16
-# Words of 64 parity bits kept of each set.
-PARITIES = 4
-_PARITY = [f"parity{k}" for k in range(PARITIES)]
+# Sets of a signature group that are compared with each other in one piece of work.
+BLOCK_SETS = 2000
+# Words of parities compared at a time.
+COMPARED_WORDS = 4_000_000
+# Parity bits for each element of a set, at least; their number is a power of two.
+PARITIES = 2
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, complete: bool = True) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Documents are linked when ``100 * intersection >= percent * union`` of their
@@ -53,17 +58,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, comple
     text with fewer words is one shingle; a null text or one without words has
     no shingle and is linked with nothing.  Columns besides doc_id and text are
     ignored; an empty table gives an empty result.
-
-    With ``complete`` no link is missed.  Below 90 percent most sets then need
-    their thin signatures, which is slow where many texts share passages.
-    Without it, sets that may differ in ``SPARE`` elements or more never use
-    them, and a pair close to ``percent`` can, rarely, be missed.
     """
     docs = docs.select("doc_id", "text")
     described = saved(docs.mapInArrow(lambda batches: _describe(batches, width),
-                                      f"doc_id long, n_shingles long, set_id long, {', '.join(f'{c} long' for c in _PARITY)}"),
+                                      "doc_id long, n_shingles long, set_id long, parities array<long>"),
                       "shingle-sets")
-    links = _links(docs, described, width, percent, complete)
+    links = _links(docs, described, width, percent)
     components = connected_components(links, "a", "b")
     sets = (described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
             .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -83,8 +83,7 @@ def bands(percent: int, largest: int) -> np.ndarray:
     return np.array(first, np.int64)
 
 
-def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int,
-               complete: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Set number and signature, sorted by set, of sets given as (set number, element hash)."""
     edges = bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     band = np.searchsorted(edges, sizes, "right")
@@ -110,7 +109,7 @@ def signatures(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = ((band + up)[owner] << 32) + np.arange(len(owner)) - base[owner]
         thin = np.bincount(owner, held - count.max(1, initial=0) < LEAST, len(sizes))
-        all_needed = ((thin > spare) & (complete | (spare == 0)))[owner]
+        all_needed = (thin > spare)[owner]
         for left_out in range(PIECES):
             rest = piece.sum(1, dtype=np.uint64) - piece[:, left_out]
             telling = (held - count[:, left_out] >= LEAST) | all_needed
@@ -135,22 +134,29 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parities(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Parity bits of each set in words of 64; the upper bits of an element, which sort it, choose the word."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes * PARITIES / 64, 1))).astype(np.int64)
+    ends = np.cumsum(words)
+    word = (ends - words)[text] + (((hashes >> np.uint64(32)) * words[text].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+    out = np.zeros(int(ends[-1]), np.uint64)
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    if len(first):
+        out[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(out.view(np.int64)))
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Size, number and parities of each document's set; a parity bit tells whether a part of the domain holds an odd number."""
+    """Size, number and parities of each document's set."""
     for batch in slices(batches, "text"):
         data, bounds = utf8(batch.column("text"))
         text, hashes = shingles(lower_ascii(data), bounds, width)
         sizes = np.bincount(text, minlength=batch.num_rows)
-        bit, lane = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(PARITIES)
-        parity = np.zeros((PARITIES, batch.num_rows), np.uint64)
-        some = np.flatnonzero(sizes)
-        for k in range(PARITIES if len(some) else 0):
-            parity[k, some] = np.bitwise_xor.reduceat(np.where(lane == k, bit, np.uint64(0)), (np.cumsum(sizes) - sizes)[some])
         yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(_set_ids(hashes, sizes)),
-                               *[pa.array(x.view(np.int64)) for x in parity]], ["doc_id", "n_shingles", "set_id", *_PARITY])
+                               _parities(text, hashes, sizes)], ["doc_id", "n_shingles", "set_id", "parities"])
 
 
-def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, complete: bool) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Every signature of every set, once for the copies that one task reads."""
     seen: set[int] = set()
     for batch in slices(batches, "text"):
@@ -162,7 +168,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, percent: int, complete:
         for k, number in enumerate(set_id.tolist()):
             new[k] = number not in seen
             seen.add(number)
-        owner, signature = signatures(text[new[text]], hashes[new[text]], np.where(new, sizes, 0), percent, complete)
+        owner, signature = signatures(text[new[text]], hashes[new[text]], np.where(new, sizes, 0), percent)
         yield pa.record_batch([pa.array(signature.view(np.int64)), pa.array(set_id[owner])], ["signature", "set_id"])
 
 
@@ -173,9 +179,9 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column("set_id"), _lists(text, hashes, batch.num_rows)], ["set_id", "shingles"])
 
 
-def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, complete: bool) -> DataFrame:
+def _links(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links (a, b) between different sets, enough to connect all that are connected."""
-    signed = docs.select("text").mapInArrow(lambda batches: _sign(batches, width, percent, complete),
+    signed = docs.select("text").mapInArrow(lambda batches: _sign(batches, width, percent),
                                              "signature long, set_id long")
     same = Window.partitionBy("signature")
     shared = (signed.repartition("signature").distinct()
@@ -186,23 +192,69 @@ def _links(docs: DataFrame, described: DataFrame, width: int, percent: int, comp
                    "signature-groups")
     sketches = saved(described.join(groups.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
-                          *[F.first(c).alias(c) for c in _PARITY]), "set-sketches")
+                          F.first("parities").alias("parities")), "set-sketches")
 
     by_hub = saved(_hub_pairs(groups, sketches, percent), "hub-pairs")
     linked = _alike(by_hub, docs, sketches, width, percent)
     components = connected_components(linked, "a", "b").withColumnRenamed("node", "set_id")
     placed = groups.drop("times").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("signature"))
-    left = saved(placed.join(apart, "signature").join(sketches.drop("doc_id"), "set_id"), "groups-apart")
-    right = left.select("signature", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "signature"])
-    pairs = (left.join(right, "signature")
-             .where((F.col("component") < F.col("other_component")) & _may_be_alike("", "other_", percent))
-             .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct())
+    apart = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.expr(f"(count(*) - 1) div {BLOCK_SETS} + 1").alias("blocks"))
+             .where("low <> high"))
+    sharing = placed.join(apart.select("signature", "blocks"), "signature").join(sketches.drop("doc_id"), "set_id")
+    # Every two blocks of a group meet once: block i has a row for each pair (i, j) and (j, i).
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("own")
+    meetings = (sharing.select("signature", "set_id", "component", "size", "parities", "blocks", own)
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                        "set_id", "component", "size", "parities"))
+    key = ["signature", "low", "high"]
+    pairs = (meetings.repartition(*key).sortWithinPartitions(*key)
+             .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long").distinct())
     rest = saved(pairs.join(by_hub, ["a", "b"], "left_anti"), "pairs-apart")
     return linked.union(_alike(rest, docs, sketches, width, percent))
 
 
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets, in different components, of every run of rows with equal (signature, low, high) that may be alike."""
+    open_run = None
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([x for x in (open_run, batch) if x is not None]).combine_chunks() if open_run or batch else None
+        if table is None or not table.num_rows:
+            continue
+        key = np.stack([table[name].to_numpy() for name in ("signature", "low", "high")])
+        starts = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(0)))
+        ends = np.append(starts[1:], table.num_rows)
+        rows = table.to_batches()[0]
+        if batch is not None:  # the last run may go on in the next batch
+            open_run, starts, ends = rows.slice(starts[-1]), starts[:-1], ends[:-1]
+        found = [_alike_in_run(rows.slice(i, j - i), percent) for i, j in zip(starts, ends) if j - i > 1]
+        if found:
+            a, b = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _alike_in_run(rows: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Pairs (2, n) of set_ids of the rows, by their sizes, components and parities."""
+    set_id, component, size = (rows.column(name).to_numpy() for name in ("set_id", "component", "size"))
+    lists = rows.column("parities")
+    words = lists.value_lengths().to_numpy().astype(np.int64)
+    least = int(words.min())
+    # The parity of neighbouring parts is that of their union: all sets are brought to the fewest parts among them.
+    ends = np.cumsum(words)
+    at = np.repeat(np.arange(len(words)) * least, words) + (np.arange(ends[-1]) - np.repeat(ends - words, words)) // np.repeat(words // least, words)
+    parities = np.bitwise_xor.reduceat(lists.flatten().to_numpy().view(np.uint64), np.flatnonzero(np.diff(at, prepend=-1))).reshape(-1, least)
+    step = max(COMPARED_WORDS // parities.size, 1)
+    out = []
+    for k in range(0, len(words), step):
+        mine = slice(k, k + step)
+        apart = np.bitwise_count(parities[mine, None] ^ parities[None]).sum(2, dtype=np.int64)
+        both = size[mine, None] + size
+        i, j = np.nonzero((component[mine, None] < component) & ((100 + percent) * apart <= (100 - percent) * both))
+        out.append(np.stack([set_id[i + k], set_id[j]]))
+    return np.concatenate(out, axis=1)
+
+
 def _hub_pairs(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each set with the hub of every signature it shares: the set that shares most with others.
 
@@ -216,15 +268,21 @@ def _hub_pairs(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     pairs = (groups.join(hubs, "signature").where("set_id <> hub_id")
              .select(F.least("set_id", "hub_id").alias("a"), F.greatest("set_id", "hub_id").alias("b")).distinct())
     for end in ("a", "b"):
-        side = sketches.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("size", *_PARITY)])
+        side = sketches.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("size", "parities")])
         pairs = pairs.join(side, end)
     return pairs.where(_may_be_alike("a_", "b_", percent)).select("a", "b")
 
 
 def _may_be_alike(left: str, right: str, percent: int) -> Column:
-    """False if more parities differ than two sets of these sizes may have elements that the other lacks."""
-    differ = sum(F.bit_count(F.col(left + c).bitwiseXOR(F.col(right + c))) for c in _PARITY)
-    return (100 + percent) * differ <= (100 - percent) * (F.col(left + "size") + F.col(right + "size"))
+    """False if more parities differ than two sets of these sizes may have elements that only one of them has."""
+    a, b = f"{left}parities", f"{right}parities"
+    # The parity of two neighbouring parts is that of their union, which compares sets with twice as many parts.
+    halved = "transform({1}, (x, k) -> x ^ {0}[2 * k] ^ {0}[2 * k + 1])"
+    apart = (f"CASE WHEN size({a}) = size({b}) THEN zip_with({a}, {b}, (x, y) -> x ^ y) "
+             f"WHEN size({a}) = 2 * size({b}) THEN {halved.format(a, b)} "
+             f"WHEN size({b}) = 2 * size({a}) THEN {halved.format(b, a)} ELSE array(0L) END")
+    return F.expr(f"100 * least({left}size, {right}size) >= {percent} * greatest({left}size, {right}size) AND "
+                  f"{100 + percent} * aggregate({apart}, 0, (n, x) -> n + bit_count(x)) <= {100 - percent} * ({left}size + {right}size)")
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:

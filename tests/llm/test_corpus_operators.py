@@ -4,13 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdwise.llm import (chat_format, decontamination, fingerprints, language_id, mixing, ngram_join, sharding, token_files,
                           toxicity, url_filters)
-from holdwise.llm.components import connected_components
+from holdwise.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, score double"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "ter", "sa") for b in ("ra", "ben", "dok", "li", "pus", "to")]
@@ -218,3 +219,31 @@ def test_links_without_an_address_join_no_pages(spark):
                                   "from_url string, to_url string")
     rules = [("good.example", "/", "allow"), ("bad.example", "/", "block")]
     assert {r["page_id"]: r["verdict"] for r in url_filters.judge_urls(pages, links, rules).collect()} == {1: "allow", 2: "block", 3: "block"}
+
+
+def test_parities_keep_every_pair_that_is_alike():
+    random_ = np.random.RandomState(4)
+    base = random_.randint(0, 2 ** 62, 400).astype(np.uint64)
+    sets = [np.sort(np.unique(np.concatenate([base[k:], random_.randint(0, 2 ** 62, random_.randint(0, 90)).astype(np.uint64)]))) for k in range(0, 80, 2)]
+    sizes = np.array([len(x) for x in sets])
+    parities = ngram_join._parities(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) << np.uint64(2), sizes)
+    rows = pa.record_batch([pa.array(np.arange(len(sets))), pa.array(np.arange(len(sets))), pa.array(sizes), parities],
+                           ["set_id", "component", "size", "parities"])
+    found = {tuple(sorted(pair)) for pair in ngram_join._alike_in_run(rows, 80).T.tolist()}
+    shared = lambda a, b: len(np.intersect1d(sets[a], sets[b]))
+    alike = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))
+             if 100 * shared(a, b) >= 80 * (sizes[a] + sizes[b] - shared(a, b))}
+    assert alike and alike <= found and len(found) < len(sets) * (len(sets) - 1) / 2
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 7)
+    passage = prose(99, 90)
+    rows = [(k, f"{passage} {prose(1000 + k // 2, 12)} x{k}") for k in range(60)]
+    found = dict(r[::2] for r in ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 88).collect())
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (text.split() for _, text in rows)]
+    alike = [[100 * len(a & b) >= 88 * len(a | b) for b in sets] for a in sets]
+    component = list(range(60))
+    for _ in range(60):
+        component = [min(component[b] for b in range(60) if alike[a][b]) for a in range(60)]
+    assert found == dict(enumerate(component)) and 1 < len(set(component)) < 60
