@@ -9,8 +9,9 @@ q-grams with the passage, and they lie within k + 1 neighbouring diagonals
 overlapping bands of diagonals; only regions that reach the bound are aligned,
 within the band, to find their true number of edits.
 
-Texts are compared lower-cased, with each run of white space as one space.
-Lengths and edits count UTF-8 bytes.
+Texts are compared lower-cased, with each run of white space as one space and no
+longer run of any byte than two passages, in which a passage fits everywhere
+alike.  Lengths and edits count UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ BLOCK_BYTES = 2 << 20
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.IntegerType()),
                                   T.StructField("excerpt", T.StringType())]))
 _SLOT_BITS = 22
+# Longest run of one byte that is kept, and shared q-grams counted at a time.
+RUN_BYTES = 2 * PASSAGES[0][0]
+COUNTED_GRAMS = 4_000_000
 # Regions aligned side by side, and more edits than any passage can have.
 REGIONS = 4096
 FAR = 10 ** 6
@@ -63,6 +67,11 @@ def normal(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep = np.ones(len(data), bool)
     keep[1:] = ~(space[1:] & space[:-1])
     keep[bounds[:-1][np.diff(bounds) > 0]] = True
+    changes = np.ones(len(data), bool)
+    changes[1:] = data[1:] != data[:-1]
+    changes[bounds[:-1][np.diff(bounds) > 0]] = True
+    place = np.arange(len(data))
+    keep &= place - np.maximum.accumulate(np.where(changes, place, 0)) < RUN_BYTES
     data = np.where(space, np.uint8(32), data)[keep]
     return data, np.append(0, np.cumsum(keep))[bounds]
 
@@ -86,9 +95,9 @@ def index_passages(items: pa.Table, passages: tuple[tuple[int, int], ...] = PASS
         raw = data[a:b].tobytes().strip()
         cuts = {(start, min(start + length, len(raw))) for length, stride in passages
                 for last in [max(len(raw) - length, 0)] for start in (*range(0, last, stride), last)}
-        for start, end in sorted(cuts) if len(raw) >= Q else ():
+        for passage in dict.fromkeys(raw[start:end] for start, end in sorted(cuts)) if len(raw) >= Q else ():
             item.append(number)
-            text.append(raw[start:end])
+            text.append(passage)
     sizes = np.array([len(x) for x in text], np.int64)
     # Never more edits than leave one q-gram whole.
     edits = np.minimum(sizes * edits_percent // 100, (sizes - Q) // Q)
@@ -103,6 +112,14 @@ def index_passages(items: pa.Table, passages: tuple[tuple[int, int], ...] = PASS
                     np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, int)])[order].astype(np.int64), maybe)
 
 
+def _bands(at: np.ndarray, gram: np.ndarray, known: Passages, shift: int, limit: np.int64) -> np.ndarray:
+    """Passage and band of diagonals, as one number, of each pair of equal q-grams in the text and in a passage."""
+    n = known.first[gram + 1] - known.first[gram]
+    place = np.repeat(known.first[gram] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+    passage = known.passage[place]
+    return passage * limit + (np.repeat(at, n) - known.offset[place] + shift) // (known.edits[passage] + 1)
+
+
 def find_regions(data: np.ndarray, bounds: np.ndarray, known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, passage and lowest diagonal of each band whose shared q-grams reach the bound."""
     grams = _grams(data)
@@ -113,18 +130,18 @@ def find_regions(data: np.ndarray, bounds: np.ndarray, known: Passages) -> tuple
     text = np.searchsorted(bounds, at, "right") - 1
     inside = at + Q <= bounds[text + 1]
     at, gram, text = at[inside], gram[inside], text[inside]
-    n = known.first[gram + 1] - known.first[gram]
-    hit = np.repeat(np.arange(len(at)), n)
-    place = np.repeat(known.first[gram] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-    passage = known.passage[place]
     lengths = np.array([len(x) for x in known.text], np.int64)
     shift = 2 * int(lengths.max())  # no diagonal or band is negative
-    diagonal = at[hit] - known.offset[place] + shift
-    width = known.edits[passage] + 1
-    band = diagonal // width
     limit = np.int64(len(data) + 2 * shift)
-    keys = passage * limit + band
-    keys, counts = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    places = np.cumsum(known.first[gram + 1] - known.first[gram])
+    start = 0
+    while start < len(at):  # a frequent q-gram of a repetitive passage has very many places
+        end = max(int(np.searchsorted(places, (places[start - 1] if start else 0) + COUNTED_GRAMS, "right")), start + 1)
+        band = _bands(at[start:end], gram[start:end], known, shift, limit)
+        keys, group = np.unique(np.concatenate([keys, band, band - 1]), return_inverse=True)
+        counts = np.bincount(group, np.concatenate([counts, np.ones(2 * len(band), np.int64)])).astype(np.int64)
+        start = end
     passage = keys // limit
     sizes = lengths[passage]
     enough = counts >= sizes - Q + 1 - Q * known.edits[passage]

@@ -2,7 +2,7 @@
 
 Multiple-instance learning: a document is a bag of sentences and is toxic when
 at least one of them is.  A sentence has the probability ``sigmoid(bias + sum
-of its words' weights)``; the document's is the noisy-or of its sentences,
+of of its words' weights)``; the document's is the noisy-or of its sentences,
 ``1 - product(1 - p)``.  Fitting the document's probability to its label tells
 which sentences, and so which words, carry the toxicity.
 """
@@ -27,6 +27,8 @@ WORDS = 1000
 MIN_DOCUMENTS = 5
 # Bytes of a word's beginning that are features of their own.
 BEGINNINGS = (4, 6)
+# Sentences less likely to be toxic than this don't add up: the likeliest of them stands for all.
+WEAK = 0.05
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 SENTENCES = T.ArrayType(T.StructType([T.StructField("sentence", T.StringType()), T.StructField("score", T.DoubleType())]))
 
@@ -135,7 +137,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
     """(document, score, sentences): each row of ``docs`` as a struct, its toxicity and the sentences behind it.
 
     ``sentences`` are those whose own probability reaches ``threshold``, in
-    text order.  A null text or one without words has score 0 and no sentence.
+    text order.  Length alone does not raise a score: sentences below ``WEAK``
+    count once.  A null text or one without words has score 0 and no sentence.
     """
     schema = T.StructType([T.StructField("document", docs.schema), T.StructField("score", T.DoubleType()),
                            T.StructField("sentences", SENTENCES)])
@@ -150,7 +153,11 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
             odds = (np.add.reduceat(weight, new) if len(new) else np.zeros(0)) + model.bias
             p = 1 / (1 + np.exp(-odds))
             owner = text[new]
-            total = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
+            weak = p < WEAK
+            likeliest = np.zeros(len(texts))
+            np.maximum.at(likeliest, owner[weak], p[weak])
+            harmless = np.log1p(-np.minimum(p, 1 - 1e-12)) * ~weak
+            total = -np.expm1(np.bincount(owner, harmless, len(texts)) + np.log1p(-likeliest))
             found: list[list] = [[] for _ in range(len(texts))]
             ends = np.flatnonzero(SENTENCE_ENDS[data])
             for k in np.flatnonzero(p >= threshold):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import resource
 
 import numpy as np
 import pyarrow as pa
@@ -247,3 +248,24 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     for _ in range(60):
         component = [min(component[b] for b in range(60) if alike[a][b]) for a in range(60)]
     assert found == dict(enumerate(component)) and 1 < len(set(component)) < 60
+
+
+def test_long_runs_of_a_character_are_searched_in_bounded_memory():
+    items = pa.table({"item_id": [1, 2], "text": ["-" * 240, "=-" * 60]})
+    known = decontamination.index_passages(items)
+    for text, found in (("-" * 1_000_000, {1}), ("=-" * 20_000, {2}), ("-" * 40 + " " + "+" * 500, set())):
+        data, bounds = decontamination.normal(pa.array([text]))
+        assert {item for _, item, *_ in decontamination._verified(data, bounds, known)} == found
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss < 2_000_000  # KB
+
+
+def test_length_alone_makes_no_text_toxic(spark, data_root):
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
+    docs, labels = read("documents").select("doc_id", "text"), read("labels")
+    model = toxicity.train(docs, labels)
+    scored = toxicity.score(docs.join(labels.where("toxic = 1"), "doc_id").select("text"), model)
+    worst = scored.selectExpr("explode(sentences) AS s").orderBy("s.score", ascending=False).first()["s"]["sentence"]
+    plain = "The sun is warm today. " * 20_000
+    rows = spark.createDataFrame([(1, plain), (2, f"{plain}{worst} {plain}")], "doc_id long, text string")
+    found = {r["document"]["doc_id"]: (r["score"], [s["sentence"] for s in r["sentences"]]) for r in toxicity.score(rows, model).collect()}
+    assert found[1][0] < 0.1 and found[1][1] == [] and found[2][0] > 0.5 and found[2][1] == [worst]
