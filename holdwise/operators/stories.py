@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions.text import collapse_space, utrim
 from holdwise.operators.components import connected_components
+from holdwise.operators.news import match_pairs, prepared_items
 from holdwise.sources.tables import saved
 
 
@@ -41,3 +42,28 @@ def news_stories(items: DataFrame) -> DataFrame:
     stories = saved(items.select("item_id", "feed_url").join(story_ids(items), "item_id"), "stories")
     told = stories.groupBy("story_id").agg(F.count(F.lit(1)).alias("items"), F.count_distinct("feed_url").alias("feeds"))
     return stories.join(told, "story_id").select("item_id", "story_id", "items", "feeds")
+
+
+def feed_contribution(items: DataFrame, keywords: DataFrame, feed_sources: DataFrame) -> DataFrame:
+    """Per registered feed: company stories it carries, brings alone, brings first or brings late, and the codes it covers.
+
+    Only items that match a code count.  They are reduced to one row for each
+    story and feed, so the windows hold a story's feeds and a code's feeds.
+    ``delay_hours`` is the median delay behind the first feed of a story.
+    """
+    arrival = ["fetched_at", "feed_pos", "item_pos"]
+    pairs = saved(match_pairs(prepared_items(items), keywords, ["feed_url", *arrival]).distinct(), "company-items")
+    first = F.min(F.struct(*arrival, "item_id")).alias("first")
+    told = pairs.drop("code").distinct().join(story_ids(items), "item_id").groupBy("story_id", "feed_url").agg(first)
+    story, code = Window.partitionBy("story_id"), Window.partitionBy("code")
+    ranked = told.withColumn("earliest", F.min("first").over(story)).withColumn("feeds", F.count(F.lit(1)).over(story))
+    own = F.col("first") == F.col("earliest")
+    late = (F.unix_micros("first.fetched_at") - F.unix_micros("earliest.fetched_at")) / 3.6e9
+    stories = ranked.groupBy("feed_url").agg(
+        F.count(F.lit(1)).alias("stories"), F.count_if(F.col("feeds") == 1).alias("only_stories"),
+        F.count_if(own).alias("first_stories"), F.median(F.when(~own, late)).alias("delay_hours"))
+    covered = (pairs.select("code", "feed_url").distinct().withColumn("feeds", F.count(F.lit(1)).over(code))
+               .groupBy("feed_url").agg(F.count(F.lit(1)).alias("codes"), F.count_if(F.col("feeds") == 1).alias("only_codes")))
+    counts = ["stories", "only_stories", "first_stories", "codes", "only_codes"]
+    return (feed_sources.join(stories, "feed_url", "left").join(covered, "feed_url", "left").fillna(0, counts)
+            .select("label", "feed_url", *counts[:3], "delay_hours", *counts[3:]))

@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "attach_content": news.attach_content,
     "news_stories": news.news_stories,
     "keyword_audit": news.keyword_audit,
+    "feed_contribution": news.feed_contribution,
     "company_news_page": news.company_news_page,
     "article_fetch_plan": news.article_fetch_plan,
     # articles

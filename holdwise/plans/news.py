@@ -246,3 +246,8 @@ def news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each search keyword of a code finds, and what would be missed without it."""
     return news.keyword_audit(items(spark, data_dir), keywords(spark, data_dir))
+
+
+def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed adds to the company news, to decide which feeds to follow."""
+    return stories.feed_contribution(items(spark, data_dir), keywords(spark, data_dir), read_table(spark, data_dir, "feed_sources"))

@@ -1,8 +1,12 @@
 """Stories against a plain search through all links.  All items are made up for the tests."""
 
 import random
+import statistics
+
+import pytest
 
 from holdwise.operators.stories import news_stories
+from holdwise.plans import news as plans
 
 SCHEMA = "item_id long, feed_url string, title string, link string"
 
@@ -35,3 +39,25 @@ def test_a_very_common_title_is_one_story(spark):
     items = spark.range(30_000).selectExpr("id AS item_id", "concat('f', id % 7) AS feed_url", "'Market  today' AS title", "concat('l', id) AS link")
     assert [tuple(r) for r in news_stories(items).select("story_id", "items", "feeds").distinct().collect()] == [(0, 30_000, 7)]
     assert news_stories(items.limit(0)).count() == 0
+
+
+def test_contribution_of_feeds_equals_a_plain_count(spark, data_root):
+    data = f"{data_root}/odd"
+    items = {r["item_id"]: r for r in plans.items(spark, data).collect()}
+    matched = [tuple(r) for r in plans.match_news(spark, data).select("code", "item_id").collect()]
+    story = {r["item_id"]: r["story_id"] for r in plans.news_stories(spark, data).collect()}
+    arrival = lambda k: tuple(items[k][c] for c in ("fetched_at", "feed_pos", "item_pos", "item_id"))
+    firsts, codes = {}, {}
+    for code, k in matched:
+        feeds, feed = firsts.setdefault(story[k], {}), items[k]["feed_url"]
+        feeds[feed] = min(feeds.get(feed, arrival(k)), arrival(k))
+        codes.setdefault(code, set()).add(feed)
+    found = plans.feed_contribution(spark, data).collect()
+    assert found and sum(r["first_stories"] for r in found) <= len(firsts)
+    for r in found:
+        feed = r["feed_url"]
+        mine = [f for f in firsts.values() if feed in f]
+        late = [(f[feed][0] - min(f.values())[0]).total_seconds() / 3600 for f in mine if f[feed] != min(f.values())]
+        assert (r["stories"], r["only_stories"], r["first_stories"]) == (len(mine), sum(len(f) == 1 for f in mine), len(mine) - len(late))
+        assert r["delay_hours"] == (pytest.approx(statistics.median(late)) if late else None)
+        assert (r["codes"], r["only_codes"]) == (sum(feed in f for f in codes.values()), sum(f == {feed} for f in codes.values()))
