@@ -5,7 +5,7 @@ import pytest
 from holdwise.plans.catalog import JOBS
 
 # Jobs that parse HTML or XML in Python workers.
-PARSING_JOBS = {"attach_content", "company_news_digest", "extract_articles", "extract_by_selector",
+PARSING_JOBS = {"attach_content", "company_news_digest", "company_news_page", "extract_articles", "extract_by_selector",
                 "extract_main_content", "extract_paragraphs", "feed_payload_rejects", "ingest_feed_payloads", "news_fallback",
                 "news_store_refresh", "parse_search_items", "strip_html"}
 # Jobs that write files or run streams before returning; their plans are reads of what they wrote.
