@@ -43,8 +43,10 @@ LEAST = 3
 SPARE = 16
 # Sets of a signature group that are compared with each other in one piece of work.
 BLOCK_SETS = 2000
-# Words of parities compared at a time.
-COMPARED_WORDS = 4_000_000
+# Pairs of sets compared at a time; few enough to stay in a core's cache.
+COMPARED_PAIRS = 200_000
+# Neighbouring words of parities that are joined for a first comparison.
+JOINED_PARTS = 4
 # Parity bits for each element of a set, at least; their number is a power of two.
 PARITIES = 2
 
@@ -244,14 +246,23 @@ def _alike_in_run(rows: pa.RecordBatch, percent: int) -> np.ndarray:
     ends = np.cumsum(words)
     at = np.repeat(np.arange(len(words)) * least, words) + (np.arange(ends[-1]) - np.repeat(ends - words, words)) // np.repeat(words // least, words)
     parities = np.bitwise_xor.reduceat(lists.flatten().to_numpy().view(np.uint64), np.flatnonzero(np.diff(at, prepend=-1))).reshape(-1, least)
-    step = max(COMPARED_WORDS // parities.size, 1)
-    out = []
+    # Parities of fewer, joined parts rule out most pairs at a fraction of the cost.
+    rough = np.bitwise_xor.reduce(parities.reshape(len(words), -1, min(JOINED_PARTS, least)), axis=2).T.copy()
+    step = max(COMPARED_PAIRS // len(words), 1)
+    out = [np.empty((2, 0), np.int64)]
     for k in range(0, len(words), step):
         mine = slice(k, k + step)
-        apart = np.bitwise_count(parities[mine, None] ^ parities[None]).sum(2, dtype=np.int64)
-        both = size[mine, None] + size
-        i, j = np.nonzero((component[mine, None] < component) & ((100 + percent) * apart <= (100 - percent) * both))
-        out.append(np.stack([set_id[i + k], set_id[j]]))
+        apart = np.zeros((len(words[mine]), len(words)), np.int32)
+        for word in rough:
+            apart += np.bitwise_count(word[mine, None] ^ word)
+        most = (100 - percent) * (size[mine, None] + size) // (100 + percent)
+        i, j = np.nonzero((component[mine, None] < component) & (apart <= most))
+        most, i = most[i, j], i + k
+        few = max(COMPARED_PAIRS // least, 1)
+        for at in range(0, len(i), few):
+            left, right = i[at:at + few], j[at:at + few]
+            near = np.bitwise_count(parities[left] ^ parities[right]).sum(1, dtype=np.int64) <= most[at:at + few]
+            out.append(np.stack([set_id[left[near]], set_id[right[near]]]))
     return np.concatenate(out, axis=1)
 
 
