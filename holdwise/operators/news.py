@@ -21,6 +21,7 @@ from holdwise.functions.text import (
 )
 from holdwise.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from holdwise.operators.ranking import rank_rows
+from holdwise.sources.tables import saved
 
 # Text shown for an item without a title.
 NO_TITLE = "(tanpa judul)"
@@ -175,6 +176,49 @@ def keyword_audit(items: DataFrame, keywords: DataFrame) -> DataFrame:
             .select("code", "keyword", "items", "only_items", "codes"))
 
 
+def news_subjects(items: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The codes that each item is about, without those that another code's match explains better.
+
+    A code is dropped for an item if another code matches it by all the same
+    lower-cased keywords and more.  ``matched`` counts the keywords by which the
+    code matches, ``candidates`` the codes before any is dropped.  What meets in
+    a task is the matches of one item, at most one for each keyword.
+    """
+    lowered = keywords.where("keyword <> ''").select("code", F.lower("keyword").alias("keyword")).distinct()
+    # One shuffle by item serves all three groupings.
+    pairs = match_pairs(prepared_items(items), lowered, with_keyword=True).repartition("item_id")
+    found = pairs.groupBy("item_id", "code").agg(F.array_sort(F.collect_set("keyword")).alias("words"))
+    sets = found.groupBy("item_id", "words").agg(F.collect_list("code").alias("codes"))
+    by_item = sets.groupBy("item_id").agg(F.collect_list(F.struct("words", "codes")).alias("sets"),
+                                          F.sum(F.size("codes")).alias("candidates"))
+    explained = lambda s: F.exists("sets", lambda o: (F.size(o["words"]) > F.size(s["words"]))
+                                   & (F.size(F.array_except(s["words"], o["words"])) == 0))
+    kept = by_item.select("item_id", "candidates", F.inline(F.filter("sets", lambda s: ~explained(s))))
+    return kept.select("item_id", F.explode("codes").alias("code"), F.size("words").cast("long").alias("matched"), "candidates")
+
+
+def news_of_periods(found: DataFrame, periods: DataFrame, k: int = 5) -> DataFrame:
+    """Per code and month of ``periods``: the number of its stories in the period and the titles of the k newest.
+
+    ``found`` is :func:`company_news_unranked`.  A period has code, month and the
+    dates ``since`` (left out) and ``until``; those of a code do not overlap.
+    Both sides are joined on code and calendar month, so a code with much news
+    is not compared with all its periods.
+    """
+    touched = F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    reach = periods.select("code", "month", "since", "until", F.explode(touched).alias("published_month"))
+    day = F.to_date("published_at")
+    told = saved(found.withColumn("published_month", F.trunc(day, "month")).join(broadcast_if_small(reach), ["code", "published_month"])
+                 .where((day > F.col("since")) & (day <= F.col("until")))
+                 .select("code", "month", "title", "published_at", *ARRIVAL_ORDER), "news-of-periods")
+    period = ["code", "month"]
+    place = F.row_number().over(Window.partitionBy(*period).orderBy(*newest_first()))
+    newest = (told.withColumn("place", place).where(F.col("place") <= k).groupBy(*period)
+              .agg(F.array_sort(F.collect_list(F.struct("place", "title"))).alias("top")))
+    counts = told.groupBy(*period).agg(F.count(F.lit(1)).alias("stories"))
+    return counts.join(newest, period).select(*period, "stories", F.col("top.title").alias("headlines"))
+
+
 def first_copies(pairs: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """Earliest arrival per ``keys`` by (fetched_at, feed_pos, item_pos, item_id).
 

@@ -93,7 +93,11 @@ def change_table(holdings: DataFrame) -> DataFrame:
     One window partitioned by code runs over the wide monthly rows; the first
     month of a code has delta 0 and missing months are skipped, not filled.
     """
-    wide = monthly_wide(holdings)
+    return monthly_changes(monthly_wide(holdings))
+
+
+def monthly_changes(wide: DataFrame) -> DataFrame:
+    """The change table of rows that hold the 18 sums of a code and month."""
     w = Window.partitionBy("code").orderBy("month")
     deltas = [(F.col(c) - F.coalesce(F.lag(c).over(w), F.col(c))).alias(f"d_{c}") for c in COUNT_COLUMNS]
     totals = [sum((F.col(c) for c in side_columns(s)), F.lit(0).cast("bigint")).alias(f"t_{s}") for s in SIDES]
@@ -288,6 +292,43 @@ def month_end_balances(holdings: DataFrame) -> DataFrame:
                          (F.col("delivered") - F.col("last.local") - F.col("last.foreign")).alias("overstated"))
 
 
+def month_end_counts(holdings: DataFrame) -> DataFrame:
+    """Per code and month, ``snapshot_date``, its latest date, and the 18 counts of that date.
+
+    Repeated deliveries of a line (file_name, row_no) count once.
+    """
+    day = parse_day_first(F.col("date_text"))
+    rows = (holdings.select("code", day.alias("snapshot_date"), F.trunc(day, "month").alias("month"), "file_name", "row_no",
+                            *[zero_if_null(c).alias(c) for c in COUNT_COLUMNS]).where("snapshot_date IS NOT NULL"))
+    latest = rows.groupBy("code", "month").agg(F.max("snapshot_date").alias("snapshot_date"))
+    date = ["code", "month", "snapshot_date"]
+    lines = rows.join(broadcast_if_small(latest), date).dropDuplicates([*date, "file_name", "row_no"])
+    return lines.groupBy(*date).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
+def unusual_changes(balances: DataFrame, earlier: int = 12, deviations: float = 3.0) -> DataFrame:
+    """Changes of :func:`month_end_counts` that stand out from those of the ``earlier`` months before them.
+
+    A change stands out if it is more than ``deviations`` sample standard
+    deviations from their mean, ``usual``; ``score`` is that distance in standard
+    deviations, NULL where the earlier changes are all equal.  Codes with fewer
+    months give no row.  ``previous_date`` is the date of the month before.
+    """
+    months = Window.partitionBy("code").orderBy("month")
+    before = months.rowsBetween(-earlier, -1)
+    moves = balances.select("code", "month", "snapshot_date", F.lag("snapshot_date").over(months).alias("previous_date"),
+                            F.row_number().over(months).alias("n"), *[(F.col(c) - F.lag(c).over(months)).alias(c) for c in COUNT_COLUMNS])
+    series = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(category).alias("category"), F.col(c).alias("change"),
+                                F.avg(c).over(before).alias("usual"), F.stddev_samp(c).over(before).alias("spread"))
+                       for side in SIDES for category in CATEGORIES for c in [count_column(side, category)]])
+    # The first month has no change, so the first one with enough of them before it is the second after those.
+    long = moves.withColumn("series", series).where(F.col("n") > earlier + 1).select(
+        "code", "month", "snapshot_date", "previous_date", F.inline("series"))
+    distance = F.col("change") - F.col("usual")
+    return (long.where(F.abs(distance) > deviations * F.col("spread"))
+            .withColumn("score", F.try_divide(distance, F.col("spread"))).drop("spread"))
+
+
 def accumulation_streaks(changes: DataFrame) -> DataFrame:
     """Runs of months in which the holdings of a code, side and category only rose or only fell.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.plans import articles, news, ownership, store
-from holdwise.streaming import company_news_stream, feed_store_stream, monthly_summary_stream, store_upsert_stream
+from holdwise.streaming import company_news_stream, feed_store_stream, holding_files_stream, monthly_summary_stream, store_upsert_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,6 +71,8 @@ JOBS: dict[str, Job] = {
     "attach_content": news.attach_content,
     "news_stories": news.news_stories,
     "keyword_audit": news.keyword_audit,
+    "news_subjects": news.news_subjects,
+    "ownership_alerts": news.ownership_alerts,
     "feed_contribution": news.feed_contribution,
     "company_news_page": news.company_news_page,
     "article_fetch_plan": news.article_fetch_plan,
@@ -99,4 +101,5 @@ JOBS: dict[str, Job] = {
     "stream_company_news": company_news_stream.stream_company_news,
     "stream_store_upsert": store_upsert_stream.stream_store_upsert,
     "stream_feeds_to_store": feed_store_stream.stream_feeds_to_store,
+    "stream_files_to_report": holding_files_stream.stream_files_to_report,
 }

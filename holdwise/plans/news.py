@@ -251,3 +251,20 @@ def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed adds to the company news, to decide which feeds to follow."""
     return stories.feed_contribution(items(spark, data_dir), keywords(spark, data_dir), read_table(spark, data_dir, "feed_sources"))
+
+
+def news_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that each news item is really about, not those that only share a common word with it."""
+    return news.news_subjects(items(spark, data_dir), keywords(spark, data_dir))
+
+
+def ownership_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually large monthly changes in who holds a share, with the company news that may explain them."""
+    alerts = saved(own.unusual_changes(own.month_end_counts(read_table(spark, data_dir, "holdings"))), "unusual-changes")
+    periods = alerts.select("code", "month", F.col("previous_date").alias("since"), F.col("snapshot_date").alias("until")).distinct()
+    wanted = keywords(spark, data_dir).join(periods, "code", "left_semi")
+    told = news.news_of_periods(news.company_news_unranked(items(spark, data_dir), wanted), periods)
+    return alerts.join(told, ["code", "month"], "left").select(
+        "code", "month", "side", "category", "snapshot_date", "change", "usual", "score",
+        F.coalesce("stories", F.lit(0)).cast("long").alias("stories"),
+        F.coalesce("headlines", F.array().cast("array<string>")).alias("headlines"))

@@ -4,7 +4,7 @@ Matching here takes one-word keywords by token equality and tries the boundary
 regex for every other keyword on the items that contain it as a substring.
 """
 
-from holdwise.plans.ownership_sql import MONTHLY_SUMMARY, utrim
+from holdwise.plans.ownership_sql import CATS, MONTHLY_SUMMARY, day_of, utrim
 
 WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
@@ -122,20 +122,53 @@ WITH {MATCHES}
 SELECT code, item_id FROM pairs
 """
 
-KEYWORD_AUDIT = f"""
-WITH {MATCHES},
-words AS (SELECT DISTINCT code, k FROM kwl),
+FOUND = MATCHES + """,
 found AS (
   SELECT DISTINCT k.code, k.k, t.item_id FROM toks t JOIN kwl k ON k.simple AND t.tok = k.k
   UNION
   SELECT DISTINCT p.code, p.k, i.item_id FROM items i JOIN pats p
-    ON CASE WHEN contains(i.text, p.k) THEN regexp_matches(i.text, p.pat) ELSE false END),
+    ON CASE WHEN contains(i.text, p.k) THEN regexp_matches(i.text, p.pat) ELSE false END)"""
+
+KEYWORD_AUDIT = f"""
+WITH {FOUND},
+words AS (SELECT DISTINCT code, k FROM kwl),
 counted AS (SELECT *, count(*) OVER (PARTITION BY code, item_id) AS n FROM found)
 SELECT w.code, w.k AS keyword, count(c.item_id) AS items, count(CASE WHEN c.n = 1 THEN 1 END) AS only_items,
   (SELECT count(*) FROM words o WHERE o.k = w.k) AS codes
 FROM words w LEFT JOIN counted c ON c.code = w.code AND c.k = w.k GROUP BY w.code, w.k
 """
 
+NEWS_SUBJECTS = f"""
+WITH {FOUND},
+sets AS (SELECT item_id, code, list(k) AS ks, count(*) AS matched, count(*) OVER (PARTITION BY item_id) AS candidates
+         FROM found GROUP BY item_id, code)
+SELECT item_id, code, matched, candidates FROM sets s
+WHERE NOT EXISTS (SELECT 1 FROM sets o WHERE o.item_id = s.item_id AND o.matched > s.matched AND list_has_all(o.ks, s.ks))
+"""
+
+OWNERSHIP_ALERTS = f"""
+WITH {FIRSTS},
+lines AS (SELECT DISTINCT ON (file_name, row_no) *, {day_of('date_text')} AS day FROM holdings),
+dates AS (SELECT code, CAST(date_trunc('month', day) AS DATE) AS month, max(day) AS snapshot_date FROM lines WHERE day IS NOT NULL
+          GROUP BY ALL),
+periods AS (SELECT *, lag(snapshot_date) OVER (PARTITION BY code ORDER BY month) AS previous_date FROM dates),
+last_lines AS (SELECT p.month, l.* FROM lines l JOIN periods p ON l.code = p.code AND l.day = p.snapshot_date),
+balances AS (""" + " UNION ALL ".join(
+    f"SELECT code, month, '{s}' AS side, '{c.upper()}' AS category, CAST(sum(coalesce({s}_{c}, 0)) AS BIGINT) AS shares "
+    "FROM last_lines GROUP BY code, month" for s in ("local", "foreign") for c in CATS) + """),
+moves AS (SELECT *, shares - lag(shares) OVER (PARTITION BY code, side, category ORDER BY month) AS change FROM balances),
+framed AS (SELECT *, count(change) OVER earlier AS n, avg(change) OVER earlier AS usual, stddev_samp(change) OVER earlier AS spread
+           FROM moves WINDOW earlier AS (PARTITION BY code, side, category ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)),
+alerts AS (SELECT * FROM framed JOIN periods USING (code, month) WHERE n = 12 AND abs(change - usual) > 3 * spread),
+told AS (SELECT a.code, a.month, count(*) AS stories, list(r.t ORDER BY r.rank)[1:5] AS headlines
+         FROM (SELECT DISTINCT code, month, previous_date, snapshot_date FROM alerts) a JOIN ranked r
+           ON r.code = a.code AND CAST(r.published_at AS DATE) > a.previous_date AND CAST(r.published_at AS DATE) <= a.snapshot_date
+         GROUP BY a.code, a.month)
+SELECT code, month, side, category, snapshot_date, change, usual, CASE WHEN spread <> 0 THEN (change - usual) / spread END AS score,
+  coalesce(stories, 0) AS stories, coalesce(headlines, []) AS headlines
+FROM alerts LEFT JOIN told USING (code, month)
+"""
+
 COMPANY_NEWS = f"""
 WITH {FIRSTS}
 SELECT code, rank, item_id, t AS title, l AS link, published_at FROM ranked
@@ -213,6 +246,8 @@ REFERENCE_SQL = {
     "match_news": MATCH_NEWS,
     "company_news": COMPANY_NEWS,
     "keyword_audit": KEYWORD_AUDIT,
+    "news_subjects": NEWS_SUBJECTS,
+    "ownership_alerts": OWNERSHIP_ALERTS,
     "top_news": TOP_NEWS,
     "dedupe_news": DEDUPE_NEWS,
     "order_news": ORDER_NEWS,

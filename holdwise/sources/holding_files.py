@@ -25,15 +25,24 @@ TYPED_COLUMNS = ["file_name", "line_no", "snapshot_date", "code", *COUNT_FIELDS,
 def read_holding_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """Lines of every matching file directly in ``folder``, numbered from 1; they end in LF or CRLF.
 
-    Line numbers come from the scan order inside each file block and the
-    block's start offset, ranked per file without gathering a file in one task.
     """
-    raw = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "false").option("lineSep", "\n")
-           .text(folder)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("scan_pos"),
-                   F.regexp_replace("value", r"\r$", "").alias("line")))
+    return number_lines(lines_by_file(spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "false")
+                                      .option("lineSep", "\n").text(folder)))
+
+
+def lines_by_file(text: DataFrame) -> DataFrame:
+    """Lines that are just being read, with their file and the start of their block in it."""
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"),
+                       F.regexp_replace("value", r"\r$", "").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of :func:`lines_by_file` from 1 in each file.
+
+    Numbers come from the scan order inside each file block and the block's
+    start offset, ranked per file without gathering a file in one task.
+    """
+    raw = lines.withColumn("scan_pos", F.monotonically_increasing_id())
     numbered = rank_rows(raw, [F.col("block_start").asc(), F.col("scan_pos").asc()], keys=["file_name"],
                          rank_col="line_no")
     return numbered.select("file_name", F.col("line_no").cast("bigint"), "line")

@@ -101,3 +101,12 @@ def test_top_news_keeps_k_per_code(spark):
     top = news.top_news(items, kw, k=25)
     assert top.count() == 25
     assert sorted(r["rank"] for r in top.collect()) == list(range(1, 26))
+
+
+def test_an_item_is_about_the_company_it_names_in_full(spark):
+    kw = keywords(spark, [(1, "AAAA", "Bank Sinar Karya"), (2, "BBBB", "Bank Alfa"), (3, "CCCC", "BANK Alfa"), (4, "DDDD", "Karya Beta")])
+    items = spark.createDataFrame([item(1, "Bank Sinar Karya grows"), item(2, "a bank"), item(3, "Bank Alfa and Karya"), item(4, "nothing")], ITEMS)
+    got = sorted(tuple(r) for r in news.news_subjects(items, kw).collect())
+    # The second item names no bank, so all stay.  In the third, 'karya' is explained by {bank, karya}, which other banks do not contain.
+    assert got == [(1, "AAAA", 4, 4), (2, "AAAA", 1, 3), (2, "BBBB", 1, 3), (2, "CCCC", 1, 3),
+                   (3, "AAAA", 2, 4), (3, "BBBB", 3, 4), (3, "CCCC", 3, 4)]
