@@ -26,3 +26,9 @@ def test_codes_meet_only_the_newest_stories_of_a_keyword(monkeypatch, banks):
     met = rows_into(monkeypatch, news, "for_codes")
     assert news.top_news(*banks, k=5).count() == 150
     assert met == [5]
+
+
+def test_ranks_go_on_from_slice_to_slice(spark):
+    rows, items, names = made_up_news(spark)
+    got = sorted((r["code"], r["rank"], r["item_id"]) for r in news.company_news(items, names, slice_rows=9).collect())
+    assert got == ranked(rows, names)
