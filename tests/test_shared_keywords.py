@@ -28,6 +28,42 @@ def test_codes_meet_only_the_newest_stories_of_a_keyword(monkeypatch, banks):
     assert met == [5]
 
 
+def made_up_news(spark, count=160):
+    """Copies of few stories whose summaries, and so keywords, and dates differ; all made up for the test."""
+    rnd, words = random.Random(5), ["bank", "alfa", "beta", "karya", "aaaa", "none", "bank alfa"]
+    rows = []
+    for i in range(count):
+        story = rnd.randrange(45)
+        rows.append(item(i, f"story {story}", rnd.choice(words), f"https://x.example/{story}", rnd.randrange(3), rnd.randrange(9),
+                         rnd.choice(["", *[f"2024-01-{d:02d}T08:00:00+07:00" for d in range(1, 29)]])))
+    names = keywords(spark, [(1, "AAAA", "Bank Alfa"), (2, "BBBB", "Bank Beta"), (3, "CCCC", "Karya Beta"), (4, "DDDD", "Alfa")])
+    return rows, spark.createDataFrame(rows, ITEMS), names
+
+
+def ranked(rows, names):
+    """(code, rank, item_id) by the plain definition."""
+    words = {}
+    for r in names.collect():
+        words.setdefault(r["code"], set()).add(r["keyword"].lower())
+    out = []
+    for code, own in words.items():
+        first = {}
+        for r in sorted(rows, key=lambda r: (r[2], r[3], r[0])):
+            if any(f" {w} " in f" {r[5]} {r[7]} ".lower() for w in own):
+                first.setdefault((r[5], r[6]), r)
+        arrived = sorted(first.values(), key=lambda r: (r[2], r[3], r[0]))
+        newest = sorted(arrived, key=lambda r: r[8], reverse=True)
+        out += [(code, place, r[0]) for place, r in enumerate(newest, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("k", [1, 4, 25])
+def test_newest_stories_of_codes_that_get_different_copies(spark, k):
+    rows, items, names = made_up_news(spark)
+    got = sorted((r["code"], r["rank"], r["item_id"]) for r in news.top_news(items, names, k).collect())
+    assert got == [r for r in ranked(rows, names) if r[1] <= k]
+
+
 def test_ranks_go_on_from_slice_to_slice(spark):
     rows, items, names = made_up_news(spark)
     got = sorted((r["code"], r["rank"], r["item_id"]) for r in news.company_news(items, names, slice_rows=9).collect())
