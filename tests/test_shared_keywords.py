@@ -68,3 +68,10 @@ def test_ranks_go_on_from_slice_to_slice(spark):
     rows, items, names = made_up_news(spark)
     got = sorted((r["code"], r["rank"], r["item_id"]) for r in news.company_news(items, names, slice_rows=9).collect())
     assert got == ranked(rows, names)
+
+
+def test_monthly_stories_with_equal_keywords_meet_codes_once(spark, monkeypatch, banks):
+    met = rows_into(monkeypatch, news, "for_codes")
+    change = spark.createDataFrame([], "code string, month date, foreign_change bigint")
+    assert {r["stories"] for r in news.news_mentions_monthly(*banks, change).collect()} == {20}
+    assert met == [1]
