@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdwise.functions.text import collapse_space, utrim
 from holdwise.operators.components import connected_components
-from holdwise.operators.news import match_pairs, prepared_items
+from holdwise.operators.news import keyword_hits, keyword_owners, prepared_items
 from holdwise.sources.tables import saved
 
 
@@ -52,9 +52,9 @@ def feed_contribution(items: DataFrame, keywords: DataFrame, feed_sources: DataF
     ``delay_hours`` is the median delay behind the first feed of a story.
     """
     arrival = ["fetched_at", "feed_pos", "item_pos"]
-    pairs = saved(match_pairs(prepared_items(items), keywords, ["feed_url", *arrival]).distinct(), "company-items")
+    hits = saved(keyword_hits(prepared_items(items), keywords, ["feed_url", *arrival]), "company-items")
     first = F.min(F.struct(*arrival, "item_id")).alias("first")
-    told = pairs.drop("code").distinct().join(story_ids(items), "item_id").groupBy("story_id", "feed_url").agg(first)
+    told = hits.drop("keyword").distinct().join(story_ids(items), "item_id").groupBy("story_id", "feed_url").agg(first)
     story, code = Window.partitionBy("story_id"), Window.partitionBy("code")
     ranked = told.withColumn("earliest", F.min("first").over(story)).withColumn("feeds", F.count(F.lit(1)).over(story))
     own = F.col("first") == F.col("earliest")
@@ -62,7 +62,8 @@ def feed_contribution(items: DataFrame, keywords: DataFrame, feed_sources: DataF
     stories = ranked.groupBy("feed_url").agg(
         F.count(F.lit(1)).alias("stories"), F.count_if(F.col("feeds") == 1).alias("only_stories"),
         F.count_if(own).alias("first_stories"), F.median(F.when(~own, late)).alias("delay_hours"))
-    covered = (pairs.select("code", "feed_url").distinct().withColumn("feeds", F.count(F.lit(1)).over(code))
+    found = hits.select("keyword", "feed_url").distinct().join(keyword_owners(keywords), "keyword")
+    covered = (found.select("code", "feed_url").distinct().withColumn("feeds", F.count(F.lit(1)).over(code))
                .groupBy("feed_url").agg(F.count(F.lit(1)).alias("codes"), F.count_if(F.col("feeds") == 1).alias("only_codes")))
     counts = ["stories", "only_stories", "first_stories", "codes", "only_codes"]
     return (feed_sources.join(stories, "feed_url", "left").join(covered, "feed_url", "left").fillna(0, counts)

@@ -75,3 +75,11 @@ def test_monthly_stories_with_equal_keywords_meet_codes_once(spark, monkeypatch,
     change = spark.createDataFrame([], "code string, month date, foreign_change bigint")
     assert {r["stories"] for r in news.news_mentions_monthly(*banks, change).collect()} == {20}
     assert met == [1]
+
+
+def test_feeds_are_compared_without_a_row_for_each_code_and_item(spark, monkeypatch, banks):
+    kept = rows_into(monkeypatch, stories, "saved")
+    feeds = spark.createDataFrame([("Feed", "https://feed.example/rss")], "label string, feed_url string")
+    row = stories.feed_contribution(*banks, feeds).first()
+    assert (row["stories"], row["codes"], row["only_codes"]) == (20, 30, 30)
+    assert max(kept) == 20
