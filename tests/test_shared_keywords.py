@@ -83,3 +83,10 @@ def test_feeds_are_compared_without_a_row_for_each_code_and_item(spark, monkeypa
     row = stories.feed_contribution(*banks, feeds).first()
     assert (row["stories"], row["codes"], row["only_codes"]) == (20, 30, 30)
     assert max(kept) == 20
+
+
+def test_audited_items_with_equal_keywords_meet_codes_once(monkeypatch, banks):
+    met = rows_into(monkeypatch, news, "for_codes")
+    found = [tuple(r)[2:] for r in news.keyword_audit(*banks).where("keyword = 'bank'").collect()]
+    assert found == [(20, 20, 30)] * 30
+    assert met == [1]
