@@ -90,3 +90,9 @@ def test_audited_items_with_equal_keywords_meet_codes_once(monkeypatch, banks):
     found = [tuple(r)[2:] for r in news.keyword_audit(*banks).where("keyword = 'bank'").collect()]
     assert found == [(20, 20, 30)] * 30
     assert met == [1]
+
+
+def test_subjects_are_worked_out_once_for_items_with_equal_keywords(monkeypatch, banks):
+    sets = rows_into(monkeypatch, news, "by_keyword")
+    assert news.news_subjects(*banks).count() == 600
+    assert sets == [1]
