@@ -96,3 +96,10 @@ def test_subjects_are_worked_out_once_for_items_with_equal_keywords(monkeypatch,
     sets = rows_into(monkeypatch, news, "by_keyword")
     assert news.news_subjects(*banks).count() == 600
     assert sets == [1]
+
+
+def test_matches_of_a_shared_keyword_are_not_compared_with_each_other(banks):
+    matches = news.match_news(*banks)
+    assert matches.count() == matches.distinct().count() == 600
+    above, join, _ = matches._jdf.queryExecution().optimizedPlan().toString().partition("Join ")
+    assert join and "Aggregate" not in above
