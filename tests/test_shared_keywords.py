@@ -103,3 +103,9 @@ def test_matches_of_a_shared_keyword_are_not_compared_with_each_other(banks):
     assert matches.count() == matches.distinct().count() == 600
     above, join, _ = matches._jdf.queryExecution().optimizedPlan().toString().partition("Join ")
     assert join and "Aggregate" not in above
+
+
+def test_codes_with_news(spark, banks):
+    items, names = banks
+    more = names.union(spark.createDataFrame([("ZZZZ", "zzzz")], "code string, keyword string"))
+    assert news.codes_with_news(items, more).count() == 30
