@@ -109,3 +109,7 @@ def test_codes_with_news(spark, banks):
     items, names = banks
     more = names.union(spark.createDataFrame([("ZZZZ", "zzzz")], "code string, keyword string"))
     assert news.codes_with_news(items, more).count() == 30
+
+
+def test_matches_are_shuffled_without_texts(banks):
+    assert {"title", "link", "source"}.isdisjoint(news.brief_tellings(*banks).schema.simpleString().replace("<", ",").replace(":", ",").split(","))
