@@ -5,6 +5,7 @@ import random
 import pytest
 
 from holdwise.operators import news, stories
+from holdwise.plans import news as plans
 from tests.test_news_cases import ITEMS, item, keywords
 
 
@@ -113,3 +114,10 @@ def test_codes_with_news(spark, banks):
 
 def test_matches_are_shuffled_without_texts(banks):
     assert {"title", "link", "source"}.isdisjoint(news.brief_tellings(*banks).schema.simpleString().replace("<", ",").replace(":", ",").split(","))
+
+
+def test_texts_are_fetched_once_for_all_codes_that_show_an_item(monkeypatch, banks):
+    shown = rows_into(monkeypatch, plans, "broadcast_if_small")
+    top = plans.top_with_texts(*banks, k=5)
+    assert {(r["rank"], r["title"]) for r in top.collect()} == {(n + 1, f"a bank, story {n}") for n in range(5)}
+    assert (top.count(), shown) == (150, [5])
