@@ -1,8 +1,10 @@
 """News that many codes share by a common keyword is worked out for the keyword first; results stay those of the plain definition."""
 
+import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdwise.operators import news, stories
 from holdwise.plans import news as plans
@@ -121,3 +123,23 @@ def test_texts_are_fetched_once_for_all_codes_that_show_an_item(monkeypatch, ban
     top = plans.top_with_texts(*banks, k=5)
     assert {(r["rank"], r["title"]) for r in top.collect()} == {(n + 1, f"a bank, story {n}") for n in range(5)}
     assert (top.count(), shown) == (150, [5])
+
+
+def test_news_of_periods_where_codes_get_different_copies(spark):
+    rows, items, names = made_up_news(spark)
+    whole = [(code, dt.date(2024, 1, 1), dt.date(2023, 12, 31), dt.date(2024, 1, 20)) for code in ("AAAA", "BBBB", "CCCC", "DDDD")]
+    periods = spark.createDataFrame(whole, "code string, month date, since date, until date")
+    plain = news.news_of_periods(news.company_news_unranked(items, names), periods, k=3)
+    assert sorted(news.period_news(items, names, periods, k=3).collect()) == sorted(plain.collect())
+
+
+def test_codes_meet_only_the_newest_titles_of_a_period(spark, monkeypatch, banks):
+    items, names = banks
+    items = items.withColumn("published_raw", F.lit("2024-01-05T08:00:00+07:00"))
+    periods = names.select("code", F.lit(dt.date(2024, 1, 1)).alias("month"), F.lit(dt.date(2023, 12, 31)).alias("since"),
+                           F.lit(dt.date(2024, 1, 31)).alias("until")).distinct()
+    met = []
+    real = news.for_codes
+    monkeypatch.setattr(news, "for_codes", lambda df, *args: (met.append(df.count() if "title" in df.columns else 0), real(df, *args))[1])
+    assert {r["stories"] for r in news.period_news(items, names, periods).collect()} == {20}
+    assert max(met) == 5
