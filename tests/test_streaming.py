@@ -1,5 +1,6 @@
 """Streams equal their batch form over several micro-batches and a restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from holdwise.operators.store import store_rows, upsert_refresh
 from holdwise.streaming import monthly_summary_stream as mss
 from holdwise.streaming import bucketed_store, feed_store_stream
 from holdwise.streaming import store_upsert_stream as sus
-from holdwise.streaming.company_news_stream import matched_stream
+from holdwise.streaming.company_news_stream import matched_stream, stream_company_news
 from tests.helpers import rows_of
 
 
@@ -80,6 +81,24 @@ def test_late_news_is_emitted_once(spark, data_root, scratch):
     assert rows_of(spark.read.parquet(out).select(*key)) == rows_of(company_news_unranked(items, keywords).select(*key))
 
 
+def test_codes_that_share_a_keyword_do_not_multiply_the_streamed_news(spark, scratch):
+    at = [dt.datetime(2024, 1, day) for day in (1, 2, 3)]
+    tables = {
+        "companies": ("row_pos bigint, code string, company_name string", [(n, f"C{n:03}", "PT Sinar Jaya") for n in range(50)]),
+        "watchlist": ("code string, extra_keywords string", [("C000", "Mulia")]),
+        "news_items": ("item_id bigint, feed_url string, feed_pos int, item_pos bigint, fetched_at timestamp, title string, "
+                       "link string, summary string, published_raw string, source string",
+                       [(1, "f", 0, 0, at[0], "News", "a", "of Mulia", None, "F"), (2, "f", 0, 0, at[1], "News", "a", "of Sinar and Jaya", None, "F"),
+                        (3, "f", 0, 0, at[2], "News", "a", "of Jaya and C001", None, "F")]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    work = os.path.join(scratch, "work")
+    told = {(r["code"], r["item_id"]) for r in stream_company_news(spark, scratch, work).collect()}
+    assert told == {("C000", 1)} | {(f"C{n:03}", 2) for n in range(1, 50)}
+    assert spark.read.parquet(os.path.join(work, "out")).count() == 4  # one for each keyword found
+
+
 def test_a_small_batch_leaves_other_buckets_alone(spark, data_root, scratch):
     store = spark.read.parquet(f"{data_root}/sf0.001/news_store.parquet")
     root = os.path.join(scratch, "store")
