@@ -1,9 +1,10 @@
 """The news store kept current from fetched feeds that arrive as a stream.
 
-Each batch of payloads is parsed, its items are matched to codes and given
+Each batch of payloads is parsed, its items are matched to keywords and given
 their article text, and every match updates the store.  Updates are ordered by
 fetch time, payload and position in the feed, so a payload that arrives late
-never undoes a newer one.
+never undoes a newer one.  Codes that share a keyword get its news when the
+store is read, so batches grow with the news, not with codes times news.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from holdwise.operators import articles, feeds, news
 from holdwise.operators.joins import broadcast_if_small
 from holdwise.operators.store import store_rows
 from holdwise.plans.news import keywords
-from holdwise.plans.store import news_store, write_snapshot
+from holdwise.plans.store import news_store
 from holdwise.session import new_work_dir
 from holdwise.sources.tables import read_table
 from holdwise.streaming import bucketed_store
@@ -42,7 +43,10 @@ def start(payloads_stream: DataFrame, initial: DataFrame, keyword_rows: DataFram
           available_now: bool = True):
     """Fold the payloads (payload_id, feed_url, fetched_at, xml) into a copy of the store ``initial`` under ``work``."""
     store = f"{work}/store"
-    bucketed_store.create(initial, store)
+    kept = f"{store}/keywords-{uuid.uuid4().hex[:8]}"
+    keyword_rows.write.parquet(kept)
+    bucketed_store.create(initial, store, keywords=kept)
+    words = news.keywords_as_codes(keyword_rows.sparkSession.read.parquet(kept))
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
         if bucketed_store.is_applied(batch.sparkSession, store, batch_id):
@@ -52,8 +56,8 @@ def start(payloads_stream: DataFrame, initial: DataFrame, keyword_rows: DataFram
             faulty = batch.join(parsed.where("kind = 'rejected'").select("payload_id"), "payload_id", "left_semi")
             rejects = f"{work}/rejects/{batch_id}-{uuid.uuid4().hex[:8]}"
             feeds.rejected_payloads(faulty.withColumn("origin", F.lit("stream"))).drop("origin").write.parquet(rejects)
-            updates = feed_updates(parsed, keyword_rows, responses).withColumnRenamed("update_id", "applied")
-            bucketed_store.fold(updates, store, batch_id, note=rejects)
+            updates = feed_updates(parsed, words, responses).withColumnRenamed("update_id", "applied")
+            bucketed_store.fold(updates, store, batch_id, note=rejects, keywords=kept)
         finally:
             parsed.unpersist()
 
@@ -72,4 +76,4 @@ def stream_feeds_to_store(spark: SparkSession, data_dir: str, work_dir: str | No
     work = work_dir or new_work_dir(spark, "stream_feeds_to_store")
     start(table_stream(spark, data_dir, "feed_polls"), news_store(spark, data_dir), keywords(spark, data_dir),
           read_table(spark, data_dir, "article_responses"), work).awaitTermination()
-    return write_snapshot(spark, bucketed_store.current_store(spark, f"{work}/store"), "news_store_from_feeds")
+    return bucketed_store.current_store(spark, f"{work}/store", new_work_dir(spark, "news_store_from_feeds"))
